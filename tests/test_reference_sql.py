@@ -1,0 +1,44 @@
+"""Every query with reference SQL returns the same multiset of rows as DuckDB runs it."""
+
+import pytest
+
+from tests.helpers import duck_for_folder, multiset
+from tillroll import runs
+from tillroll.operators import cleaning, quality, reports, star
+
+CASES = {
+    "silver_clean": (runs.silver_clean, cleaning.SILVER_CLEAN_SQL),
+    "silver_classify": (runs.silver_classify, cleaning.SILVER_CLASSIFY_SQL),
+    "gold_fact_sales": (runs.gold_fact_sales, star.FACT_SALES_SQL),
+    "gold_dim_customer": (runs.gold_dim_customer, star.DIM_CUSTOMER_SQL),
+    "gold_dim_product": (runs.gold_dim_product, star.DIM_PRODUCT_SQL),
+    "gold_product_prices": (runs.gold_product_prices, star.PRODUCT_PRICES_SQL),
+    "top_products_by_revenue": (runs.top_products_by_revenue, reports.TOP_PRODUCTS_BY_REVENUE_SQL),
+    "bottom_products_by_revenue": (runs.bottom_products_by_revenue, reports.BOTTOM_PRODUCTS_BY_REVENUE_SQL),
+    "top_products_by_quantity": (runs.top_products_by_quantity, reports.TOP_PRODUCTS_BY_QUANTITY_SQL),
+    "unsold_products": (runs.unsold_products, reports.UNSOLD_PRODUCTS_SQL),
+    "customer_segments": (runs.customer_segments, reports.CUSTOMER_SEGMENTS_SQL),
+    "revenue_by_year": (runs.revenue_by_year, reports.REVENUE_BY_YEAR_SQL),
+    "revenue_by_month": (runs.revenue_by_month, reports.REVENUE_BY_MONTH_SQL),
+    "revenue_yoy_growth": (runs.revenue_yoy_growth, reports.REVENUE_YOY_GROWTH_SQL),
+    "revenue_mom_growth": (runs.revenue_mom_growth, reports.REVENUE_MOM_GROWTH_SQL),
+    "top_countries_by_revenue": (runs.top_countries_by_revenue, reports.TOP_COUNTRIES_BY_REVENUE_SQL),
+    "quality_audit": (runs.quality_audit, quality.QUALITY_AUDIT_SQL),
+    **{name: (getattr(runs, name), sql) for name, sql in quality.PROBE_SQL.items()},
+}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, folder_name, name):
+    folder = f"{data_root}/{folder_name}"
+    run, sql = CASES[name]
+    got = run(spark, folder).collect()
+    want = duck_for_folder(folder).sql(sql).fetchall()
+    assert multiset(got) == multiset(want)
+
+
+def test_every_probe_finds_rows_in_odd_data(spark, data_root):
+    audit = dict(runs.quality_audit(spark, f"{data_root}/odd").collect())
+    assert len(audit) == 20
+    assert all(count > 0 for count in audit.values()), audit

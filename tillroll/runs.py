@@ -154,3 +154,23 @@ dq_country_padded = _probe("dq_country_padded")
 def quality_audit(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     """Counts of all twenty probes over the raw invoice lines, in one scan."""
     return quality.quality_audit(read_invoice_lines(spark, folder), as_of)
+
+
+# Landed CSV files.
+
+
+def _landed(spark: SparkSession, folder: str):
+    from tillroll.sources.landed_csv import ingest_landed
+    from tillroll.sources.tables import read_landing_files, read_landing_lines
+
+    return ingest_landed(read_landing_lines(spark, folder), read_landing_files(spark, folder))
+
+
+def bronze_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed bronze rows of every landed file that holds no invalid record, with its file id."""
+    return _landed(spark, folder).rows
+
+
+def bronze_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files rejected whole, with the line where the first invalid record starts."""
+    return _landed(spark, folder).rejects
