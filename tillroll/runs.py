@@ -174,3 +174,57 @@ def bronze_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files rejected whole, with the line where the first invalid record starts."""
     return _landed(spark, folder).rejects
+
+
+# Load jobs. Each run stores its tables in a fresh folder under the session's
+# spark.checkpoint.dir and returns what it stored.
+
+
+def _new_store(spark: SparkSession):
+    from tillroll.plans.store import TableStore
+    from tillroll.session import fresh_folder
+
+    return TableStore(spark, fresh_folder(spark, "warehouse"))
+
+
+def bronze_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store bronze from all valid landed files and return the stored rows."""
+    from tillroll.plans import refresh
+    from tillroll.sources.tables import read_landing_files, read_landing_lines
+
+    store = _new_store(spark)
+    refresh.bronze_refresh(store, read_landing_lines(spark, folder), read_landing_files(spark, folder), True)
+    return store.read(*refresh.BRONZE)
+
+
+def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store silver from the raw invoice lines and return the stored rows with their load time."""
+    from tillroll.plans import refresh
+
+    store = _new_store(spark)
+    refresh.silver_refresh(store, read_bronze(spark, folder), True)
+    return store.read(*refresh.SILVER)
+
+
+def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the three gold tables from the silver rows of the raw lines; return their row counts."""
+    from tillroll.plans import refresh
+
+    store = _new_store(spark)
+    report = refresh.gold_refresh(store, _silver(spark, folder), True)
+    return refresh.row_count_table(spark, report.row_counts)
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load bronze, silver and gold from the landed files; return each stored table's row count."""
+    from tillroll.plans import refresh
+    from tillroll.sources.tables import read_landing_files, read_landing_lines
+
+    store = _new_store(spark)
+    reports = refresh.warehouse_refresh(
+        store, read_landing_lines(spark, folder), read_landing_files(spark, folder), True
+    )
+    counts = {}
+    for report in reports:
+        counts.update(report.row_counts)
+    return refresh.row_count_table(spark, counts)
