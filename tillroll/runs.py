@@ -228,3 +228,102 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     for report in reports:
         counts.update(report.row_counts)
     return refresh.row_count_table(spark, counts)
+
+
+# Streaming jobs. Each run starts the job over the folder's tables with an
+# availableNow trigger, waits until it has caught up with all input, and
+# returns what it stored. Its checkpoint lives in a fresh folder under the
+# session's spark.checkpoint.dir.
+
+
+def _raw_line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.schemas import RAW_LINE
+    from tillroll.streaming.jobs import stream_table
+
+    return stream_table(spark, folder, "invoice_lines.parquet", RAW_LINE)
+
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    from tillroll.session import fresh_folder
+
+    return fresh_folder(spark, f"streams/{name}")
+
+
+def silver_classify_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Append cleaned, flagged lines to stored silver as raw lines arrive; return stored silver."""
+    from tillroll.streaming import jobs
+
+    root = _stream_folder(spark, "silver")
+    jobs.run_until_caught_up(jobs.start_silver_stream(_raw_line_stream(spark, folder), f"{root}/silver", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/silver")
+
+
+def fact_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Append valid priced sale lines to the stored fact as raw lines arrive; return the stored fact."""
+    from tillroll.streaming import jobs
+
+    root = _stream_folder(spark, "fact_sales")
+    jobs.run_until_caught_up(jobs.start_fact_stream(_raw_line_stream(spark, folder), f"{root}/fact", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/fact")
+
+
+def revenue_by_month_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep monthly revenue current as raw lines arrive, late lines included; return the totals."""
+    from tillroll.plans.store import TableStore
+    from tillroll.streaming import jobs
+
+    root = _stream_folder(spark, "revenue_by_month")
+    store = TableStore(spark, f"{root}/store")
+    jobs.run_until_caught_up(
+        jobs.start_monthly_revenue_stream(_raw_line_stream(spark, folder), store, f"{root}/checkpoint")
+    )
+    return store.read(*jobs.MONTHLY_REVENUE)
+
+
+def quality_audit_stream(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Keep the twenty probe counts current as raw lines arrive; return the counts."""
+    from tillroll.plans.store import TableStore
+    from tillroll.streaming import jobs
+
+    root = _stream_folder(spark, "quality_audit")
+    store = TableStore(spark, f"{root}/store")
+    jobs.run_until_caught_up(
+        jobs.start_quality_audit_stream(_raw_line_stream(spark, folder), store, f"{root}/checkpoint", as_of)
+    )
+    return store.read(*jobs.PROBE_COUNTS)
+
+
+def dim_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge new (customer, country) pairs into a stored dimension as raw lines arrive; return it."""
+    from tillroll.streaming import jobs
+
+    root = _stream_folder(spark, "dim_customer")
+    jobs.run_until_caught_up(
+        jobs.start_dim_customer_upsert(_raw_line_stream(spark, folder), f"{root}/dim", f"{root}/checkpoint")
+    )
+    return jobs.read_dimension(spark, f"{root}/dim", ["customer_id", "country"])
+
+
+def dim_product_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge new (code, description) pairs into a stored dimension as raw lines arrive; return it."""
+    from tillroll.streaming import jobs
+
+    root = _stream_folder(spark, "dim_product")
+    jobs.run_until_caught_up(
+        jobs.start_dim_product_upsert(_raw_line_stream(spark, folder), f"{root}/dim", f"{root}/checkpoint")
+    )
+    return jobs.read_dimension(spark, f"{root}/dim", ["stock_code", "description"])
+
+
+def bronze_ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each landed file into bronze once as it arrives; return the bronze rows with file ids."""
+    from tillroll.schemas import LANDING_FILE
+    from tillroll.sources.tables import read_landing_lines
+    from tillroll.streaming import jobs
+
+    root = _stream_folder(spark, "bronze")
+    files = jobs.stream_table(spark, folder, "landing_files.parquet", LANDING_FILE)
+    jobs.run_until_caught_up(
+        jobs.start_incremental_bronze(files, read_landing_lines(spark, folder), f"{root}/out", f"{root}/checkpoint")
+    )
+    return jobs.read_incremental_bronze(spark, f"{root}/out")
