@@ -24,31 +24,37 @@ INVOICE_DATE_PATTERN = (
 CENTURY_PIVOT = 70
 
 
-def _group(c: Column, idx: int) -> Column:
-    return F.regexp_extract(c, INVOICE_DATE_PATTERN, idx)
+# Once the whole text matches the pattern, splitting the trimmed text on its
+# separators yields month, day, year and optionally hour, minute and seconds.
+_SEPARATORS = r"[/: ]+"
+
+
+def _field(parts: Column, position: int) -> Column:
+    return F.try_element_at(parts, F.lit(position)).try_cast("int")
 
 
 def parse_invoice_date(c: Column) -> Column:
-    """The timestamp the text names, or NULL when it names none (NULL text included)."""
-    matched = c.rlike(INVOICE_DATE_PATTERN)
-    year_text = _group(c, 3)
+    """The timestamp the text names, or NULL when it names none (NULL text included).
+
+    One regular-expression match validates the shape and one split extracts
+    the numbers. The split stays outside conditional branches so that Spark
+    evaluates it once per row (common subexpressions inside ``CASE`` branches
+    are not shared); a text that does not match gets a NULL month, which
+    makes the whole timestamp NULL.
+    """
+    parts = F.split(F.trim(c), _SEPARATORS)
+    year_text = F.try_element_at(parts, F.lit(3))
     year = year_text.try_cast("int")
-    full_year = (
-        F.when(F.length(year_text) == 4, year)
-        .when(year >= CENTURY_PIVOT, year + 1900)
-        .otherwise(year + 2000)
-    )
-    hour = F.when(_group(c, 4) == "", F.lit(0)).otherwise(_group(c, 4).try_cast("int"))
-    minute = F.when(_group(c, 5) == "", F.lit(0)).otherwise(_group(c, 5).try_cast("int"))
-    ts = F.try_make_timestamp_ntz(
-        full_year,
-        _group(c, 1).try_cast("int"),
-        _group(c, 2).try_cast("int"),
-        hour,
-        minute,
+    century = F.when(F.length(year_text) == 4, 0).when(year >= CENTURY_PIVOT, 1900).otherwise(2000)
+    month = F.when(c.rlike(INVOICE_DATE_PATTERN), _field(parts, 1))
+    return F.try_make_timestamp_ntz(
+        year + century,
+        month,
+        _field(parts, 2),
+        F.coalesce(_field(parts, 4), F.lit(0)),
+        F.coalesce(_field(parts, 5), F.lit(0)),
         F.lit(0),
     )
-    return F.when(matched, ts)
 
 
 def parse_invoice_date_strict(c: Column) -> Column:

@@ -35,12 +35,20 @@ def _cols(*names: str):
     return lambda: [F.col(n) for n in names]
 
 
+# The parsed invoice date, added once as a column before the probes run.
+PARSED = "_parsed_invoicedate"
+
+
+def with_parsed_date(lines: DataFrame) -> DataFrame:
+    return lines.withColumn(PARSED, parse_invoice_date(F.col("invoicedate")))
+
+
 def _parsed_date_outputs() -> list[Column]:
-    return [F.col("invoicedate"), parse_invoice_date(F.col("invoicedate")).alias("parsed_date")]
+    return [F.col("invoicedate"), F.col(PARSED).alias("parsed_date")]
 
 
 def _parsed_day() -> Column:
-    return parse_invoice_date(F.col("invoicedate")).cast("date")
+    return F.col(PARSED).cast("date")
 
 
 ROW_PROBES: list[Probe] = [
@@ -70,7 +78,7 @@ ROW_PROBES: list[Probe] = [
     Probe("dq_invoicedate_padded", "date text with outer spaces",
           lambda a: is_padded(F.col("invoicedate")), _cols("invoicedate")),
     Probe("dq_invoicedate_invalid", "date text that names no time, NULL included",
-          lambda a: parse_invoice_date(F.col("invoicedate")).isNull(), _cols("invoicedate")),
+          lambda a: F.col(PARSED).isNull(), _cols("invoicedate")),
     Probe("dq_invoicedate_future", "dates after the as-of day",
           lambda a: _parsed_day() > a, _parsed_date_outputs),
     Probe("dq_invoicedate_ancient", "dates before 1900",
@@ -101,7 +109,7 @@ def run_probe(lines: DataFrame, name: str, as_of: dt.date | None = None) -> Data
     if name == "dq_country_values":
         return country_values(lines)
     probe = PROBES_BY_NAME[name]
-    return lines.where(F.coalesce(probe.predicate(_as_of_column(as_of)), F.lit(False))).select(*probe.outputs())
+    return with_parsed_date(lines).where(F.coalesce(probe.predicate(_as_of_column(as_of)), F.lit(False))).select(*probe.outputs())
 
 
 def country_values(lines: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ def quality_audit(lines: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     hits = [
         F.sum(F.when(p.predicate(a), 1).otherwise(0)).cast("bigint").alias(p.name) for p in ROW_PROBES
     ]
-    per_country = lines.groupBy("country").agg(*hits)
+    per_country = with_parsed_date(lines).groupBy("country").agg(*hits)
     totals = per_country.agg(
         *[F.coalesce(F.sum(p.name), F.lit(0)).cast("bigint").alias(p.name) for p in ROW_PROBES],
         F.count(F.lit(1)).cast("bigint").alias("dq_country_values"),

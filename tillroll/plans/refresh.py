@@ -188,3 +188,14 @@ def warehouse_refresh(
 
 def row_count_table(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+# Reference SQL (DuckDB) of the rows the gold refresh reports over the raw lines.
+GOLD_REFRESH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count FROM ({sql}) t"
+    for name, sql in (
+        ("fact_sales", star.FACT_SALES_SQL),
+        ("dim_customer", star.DIM_CUSTOMER_SQL),
+        ("dim_product", star.DIM_PRODUCT_SQL),
+    )
+)

@@ -132,7 +132,7 @@ def start_quality_audit_stream(
     day = _job_as_of(spark, f"{checkpoint}_as_of", as_of)
     a: Column = F.lit(day)
     hits = [F.sum(F.when(p.predicate(a), 1).otherwise(0)).cast("bigint").alias(p.name) for p in quality.ROW_PROBES]
-    per_country = lines.groupBy("country").agg(*hits)
+    per_country = quality.with_parsed_date(lines).groupBy("country").agg(*hits)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         totals = batch.agg(
