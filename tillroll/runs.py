@@ -327,3 +327,13 @@ def bronze_ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
         jobs.start_incremental_bronze(files, read_landing_lines(spark, folder), f"{root}/out", f"{root}/checkpoint")
     )
     return jobs.read_incremental_bronze(spark, f"{root}/out")
+
+
+def report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all ten reports over the gold tables in one run; return each report's row count."""
+    from tillroll.plans.refresh import row_count_table
+    from tillroll.plans.report_suite import run_report_suite
+
+    fact, dim_product, dim_customer = _gold(spark, folder)
+    counts, _ = run_report_suite(_new_store(spark), fact, dim_product, dim_customer)
+    return row_count_table(spark, counts)
