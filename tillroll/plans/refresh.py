@@ -86,18 +86,21 @@ def bronze_refresh(
 
     The rejected files are stored beside bronze as ``bronze.rejected_files``
     (file id, name and the line where the first invalid record starts) and
-    published with it.
+    published with it. The judged records are written once to a scratch
+    folder, so the lines are shuffled and parsed once for both outputs.
     """
     report = LoadReport("bronze_refresh")
     clock = _Clock(report)
     try:
-        judged = judge_landed(landing_lines)
         begun = time.perf_counter()
+        judged_at = store.scratch(judge_landed(landing_lines))
+        judged = store.spark.read.parquet(judged_at)
         rejects_at = store.stage(*BRONZE_REJECTS, first_bad_lines(judged, landing_files))
         rejects = store.spark.read.parquet(rejects_at)
         rows = accepted_rows(judged, rejects).select(*schemas.BRONZE_COLUMNS)
         bronze_at = store.stage(*BRONZE, enforce_widths(rows, schemas.BRONZE_WIDTHS))
         clock.step("bronze", begun)
+        store.discard(judged_at)
         store.publish({BRONZE: bronze_at, BRONZE_REJECTS: rejects_at})
         report.rejected_files = rejects.count()
         report.row_counts["bronze"] = _count(store, bronze_at)

@@ -57,6 +57,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_published"
+        self._scratch: set[str] = set()
 
     def _log(self) -> DataFrame | None:
         try:
@@ -92,6 +93,27 @@ class TableStore:
         df.write.mode("errorifexists").parquet(location)
         return location
 
+    def scratch(self, df: DataFrame) -> str:
+        """Write an intermediate result once so several later jobs read it instead of recomputing it.
+
+        The folder is never published; :meth:`discard` removes it when the run is done.
+        """
+        location = f"{self.root}/_scratch/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(location)
+        self._scratch.add(location)
+        return location
+
+    def discard(self, location: str) -> None:
+        """Remove a scratch folder this store wrote in the current run; any other path is left alone."""
+        if location not in self._scratch:
+            return
+        jvm = getattr(self.spark.sparkContext, "_jvm", None)
+        if jvm is None:
+            return
+        path = jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._scratch.discard(location)
+
     def publish(self, locations: dict[tuple[str, str], str]) -> None:
         """Make staged versions current, all in one commit."""
         publish_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -218,7 +218,9 @@ def start_incremental_bronze(
     read from ``landing_lines``. Per batch, under ``target``: ``bronze`` gets
     the records of the accepted files, ``rejects`` the rejected files with
     their first invalid line, and ``done`` every file handled, which also
-    keeps a file from loading twice if its row is delivered again.
+    keeps a file from loading twice if its row is delivered again. The
+    judged records of a batch are written once under ``_judged`` so both
+    outputs read them instead of parsing the lines twice.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -228,7 +230,9 @@ def start_incremental_bronze(
         if done is not None:
             files = files.join(done.where(F.col("batch_id") != batch_id).select("file_id"), "file_id", "left_anti")
         lines = landing_lines.join(files.select("file_id"), "file_id", "left_semi")
-        judged = judge_landed(lines)
+        judged_at = _batch_folder(f"{target}/_judged", batch_id)
+        judge_landed(lines).write.mode("overwrite").parquet(judged_at)
+        judged = spark.read.parquet(judged_at)
         rejects_at = _batch_folder(f"{target}/rejects", batch_id)
         first_bad_lines(judged, files).write.mode("overwrite").parquet(rejects_at)
         rejects = spark.read.parquet(rejects_at)
