@@ -160,10 +160,12 @@ def quality_audit(spark: SparkSession, folder: str, as_of: dt.date | None = None
 
 
 def _landed(spark: SparkSession, folder: str):
+    from tillroll.session import fresh_folder
     from tillroll.sources.landed_csv import ingest_landed
     from tillroll.sources.tables import read_landing_files, read_landing_lines
 
-    return ingest_landed(read_landing_lines(spark, folder), read_landing_files(spark, folder))
+    judged_path = f"{fresh_folder(spark, 'landed')}/judged"
+    return ingest_landed(read_landing_lines(spark, folder), read_landing_files(spark, folder), judged_path)
 
 
 def bronze_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
