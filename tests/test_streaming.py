@@ -148,3 +148,20 @@ def test_stream_queries_over_a_folder(spark, data_root):
     folder = f"{data_root}/sf0.001"
     got = runs.revenue_by_month_stream(spark, folder).collect()
     assert multiset(got) == multiset(runs.revenue_by_month(spark, folder).collect())
+
+
+def test_dimension_upsert_respects_existing_rows(spark, data_root, scratch, arriving_lines):
+    source, names = arriving_lines
+    silver = cleaning.silver_classify(read_bronze(spark, f"{data_root}/odd"))
+    want = star.dim_customer(silver)
+    # the stored dimension already holds some pairs, including one with a NULL country
+    initial = want.where("country IS NULL").unionByName(want.orderBy("customer_id", "country").limit(40)).distinct()
+    assert initial.where("country IS NULL").count() >= 1
+    _run_in_two_stops(
+        source, names,
+        lambda: jobs.start_dim_customer_upsert(
+            _lines_stream(spark, source), f"{scratch}/cust", f"{scratch}/cp", initial=initial
+        ),
+    )
+    got = jobs.read_dimension(spark, f"{scratch}/cust", ["customer_id", "country"]).collect()
+    assert multiset(got) == multiset(want.collect())

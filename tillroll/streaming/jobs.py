@@ -159,41 +159,85 @@ def _read_stored(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
+SEED_BATCH = -1  # batch id of the dimension rows present before the stream started
+
+
+def _null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    match = None
+    for k in keys:
+        cond = left[k].eqNullSafe(right[k])
+        match = cond if match is None else match & cond
+    return match
+
+
 def _start_dimension_upsert(
-    pairs: DataFrame, keys: list[str], target: str, checkpoint: str, available_now: bool, processing_time: str | None
+    pairs: DataFrame,
+    keys: list[str],
+    target: str,
+    checkpoint: str,
+    available_now: bool,
+    processing_time: str | None,
+    initial: DataFrame | None,
 ) -> StreamingQuery:
+    """Append never-seen pairs to the dimension stored under ``target``, one folder per batch.
+
+    The stream's deduplication state remembers every pair it has emitted, so
+    a batch only has to be checked against the rows the dimension held
+    before the stream started (``initial``, stored once as batch -1 and read
+    back by partition pruning). The batch's keys sit on the build side of
+    that semi-join, where adaptive execution broadcasts them when small.
+    A replayed batch rewrites its own folder with the same rows.
+    """
+    spark = pairs.sparkSession
+    if initial is not None and _read_stored(spark, target) is None:
+        initial.select(*keys).distinct().write.parquet(_batch_folder(target, SEED_BATCH))
     first_seen = pairs.dropDuplicates(keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stored = _read_stored(batch.sparkSession, target)
-        new = batch
+        new = batch.select(*keys)
         if stored is not None:
-            present = stored.where(F.col("batch_id") != batch_id).select(*keys)
-            match = None
-            for k in keys:
-                cond = batch[k].eqNullSafe(present[k])
-                match = cond if match is None else match & cond
-            new = batch.join(present, match, "left_anti")
-        new.select(*keys).write.mode("overwrite").parquet(_batch_folder(target, batch_id))
+            seed = stored.where(F.col("batch_id") == SEED_BATCH).select(*keys)
+            present = seed.join(new, _null_safe_match(seed, new, keys), "left_semi")
+            new = new.join(present, _null_safe_match(new, present, keys), "left_anti")
+        new.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
 
     writer = first_seen.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
 def start_dim_customer_upsert(
-    lines: DataFrame, target: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+    lines: DataFrame,
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    initial: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Insert each new (customer, cleaned country) pair into the stored customer dimension."""
+    """Insert each new (customer, cleaned country) pair into the stored customer dimension.
+
+    ``initial`` holds the dimension's rows from before the stream, if any.
+    """
     pairs = star.dim_customer(_silver_rows(lines))
-    return _start_dimension_upsert(pairs, ["customer_id", "country"], target, checkpoint, available_now, processing_time)
+    keys = ["customer_id", "country"]
+    return _start_dimension_upsert(pairs, keys, target, checkpoint, available_now, processing_time, initial)
 
 
 def start_dim_product_upsert(
-    lines: DataFrame, target: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+    lines: DataFrame,
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    initial: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Insert each new (trimmed code, cleaned description) pair into the stored product dimension."""
+    """Insert each new (trimmed code, cleaned description) pair into the stored product dimension.
+
+    ``initial`` holds the dimension's rows from before the stream, if any.
+    """
     pairs = star.dim_product(_silver_rows(lines))
-    return _start_dimension_upsert(pairs, ["stock_code", "description"], target, checkpoint, available_now, processing_time)
+    keys = ["stock_code", "description"]
+    return _start_dimension_upsert(pairs, keys, target, checkpoint, available_now, processing_time, initial)
 
 
 def read_dimension(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
