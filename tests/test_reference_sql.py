@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import duck_for_folder, multiset
 from tillroll import runs
-from tillroll.operators import cleaning, quality, reports, star
+from tillroll.operators import cleaning, diagnostics, quality, reports, star
 
 CASES = {
     "silver_clean": (runs.silver_clean, cleaning.SILVER_CLEAN_SQL),
@@ -24,6 +24,9 @@ CASES = {
     "revenue_mom_growth": (runs.revenue_mom_growth, reports.REVENUE_MOM_GROWTH_SQL),
     "top_countries_by_revenue": (runs.top_countries_by_revenue, reports.TOP_COUNTRIES_BY_REVENUE_SQL),
     "quality_audit": (runs.quality_audit, quality.QUALITY_AUDIT_SQL),
+    "resent_lines": (runs.resent_lines, diagnostics.RESENT_LINES_SQL),
+    "customer_country_conflicts": (runs.customer_country_conflicts, diagnostics.CUSTOMER_COUNTRY_CONFLICTS_SQL),
+    "late_arrivals": (runs.late_arrivals, diagnostics.LATE_ARRIVALS_SQL),
     **{name: (getattr(runs, name), sql) for name, sql in quality.PROBE_SQL.items()},
 }
 

@@ -339,3 +339,28 @@ def report_suite(spark: SparkSession, folder: str) -> DataFrame:
     fact, dim_product, dim_customer = _gold(spark, folder)
     counts, _ = run_report_suite(_new_store(spark), fact, dim_product, dim_customer)
     return row_count_table(spark, counts)
+
+
+# Diagnostics of the raw feed.
+
+
+def resent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines delivered more than once, with copy counts and load times."""
+    from tillroll.operators import diagnostics
+
+    return diagnostics.resent_lines(read_invoice_lines(spark, folder))
+
+
+def customer_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers seen in several countries and the revenue the country report repeats for them."""
+    from tillroll.operators import diagnostics
+
+    silver = _silver(spark, folder)
+    return diagnostics.customer_country_conflicts(silver, star.fact_sales(silver))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per invoice month, how many lines were loaded late and the longest delay."""
+    from tillroll.operators import diagnostics
+
+    return diagnostics.late_arrivals(read_invoice_lines(spark, folder))
