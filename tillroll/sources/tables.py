@@ -9,13 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import schemas
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when its files give fewer splits than there are cores.
+
+    A Parquet file is split by row group, so an input of a few files with one
+    row group each is read by a few tasks, and the per-row work that follows
+    the scan (date parsing, CSV parsing) would run on those few cores until
+    the first shuffle. Such an input is small, so one round-robin shuffle to
+    the default parallelism is cheap; an input large enough to fill the
+    cluster already has enough splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw invoice lines with their load time (bronze form)."""
-    return spark.read.schema(schemas.RAW_LINE).parquet(table_path(folder, "invoice_lines"))
+    return spread_small_input(spark.read.schema(schemas.RAW_LINE).parquet(table_path(folder, "invoice_lines")))
 
 
 def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +41,8 @@ def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Physical lines of the landed CSV files."""
+    # The parser's first per-line work follows its own shuffle by file and
+    # block, which already spreads the lines, so the scan is left as it is.
     return spark.read.schema(schemas.LANDING_LINE).parquet(table_path(folder, "landing_csv"))
 
 
