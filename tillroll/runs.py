@@ -63,56 +63,67 @@ def gold_product_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Product descriptions with the n highest distinct revenue totals, ties kept."""
     fact, dim_product, _ = _gold(spark, folder)
     return reports.top_products_by_revenue(fact, dim_product, n)
 
 
 def bottom_products_by_revenue(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Sold product descriptions with the n lowest distinct revenue totals, ties kept."""
     fact, dim_product, _ = _gold(spark, folder)
     return reports.bottom_products_by_revenue(fact, dim_product, n)
 
 
 def top_products_by_quantity(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The n (code, description) pairs with the most units sold."""
     fact, dim_product, _ = _gold(spark, folder)
     return reports.top_products_by_quantity(fact, dim_product, n)
 
 
 def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension rows whose code never occurs in the sales fact, by code."""
     fact, dim_product, _ = _gold(spark, folder)
     return reports.unsold_products(dim_product, fact)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers in five equal revenue buckets; the top bucket is high-paying."""
     fact, _, _ = _gold(spark, folder)
     return reports.customer_segments(fact)
 
 
 def customer_segments_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """High- or low-paying customers from approximate quintile boundaries."""
     fact, _, _ = _gold(spark, folder)
     return reports.customer_segments_approx(fact)
 
 
 def revenue_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales revenue per calendar year."""
     fact, _, _ = _gold(spark, folder)
     return reports.revenue_by_year(fact)
 
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales revenue per calendar year and month."""
     fact, _, _ = _gold(spark, folder)
     return reports.revenue_by_month(fact)
 
 
 def revenue_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per year next to the previous year present, with growth text."""
     fact, _, _ = _gold(spark, folder)
     return reports.revenue_yoy_growth(fact)
 
 
 def revenue_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month next to the previous month with sales in the same year, with growth text."""
     fact, _, _ = _gold(spark, folder)
     return reports.revenue_mom_growth(fact)
 
 
 def top_countries_by_revenue(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Countries with the n highest distinct revenue totals and their dense rank."""
     fact, _, dim_customer = _gold(spark, folder)
     return reports.top_countries_by_revenue(fact, dim_customer, n)
 
@@ -124,8 +135,9 @@ def _probe(name: str):
     def run(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
         return quality.run_probe(read_invoice_lines(spark, folder), name, as_of)
 
+    finds = quality.PROBES_BY_NAME[name].finds if name in quality.PROBES_BY_NAME else "every distinct raw country spelling"
     run.__name__ = name
-    run.__doc__ = f"Raw invoice lines the probe {name} finds, repeats kept."
+    run.__doc__ = f"Quality probe over the raw invoice lines: {finds}."
     return run
 
 
