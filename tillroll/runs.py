@@ -31,12 +31,12 @@ def _gold(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataF
 
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean every raw invoice line (eight columns, no row dropped)."""
-    return cleaning.silver_clean(read_bronze(spark, folder))
+    return cleaning.silver_clean(read_bronze(spark, folder, spread=True))
 
 
 def silver_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Clean every raw invoice line and flag cancellations, returns and non-product charges."""
-    return _silver(spark, folder)
+    return cleaning.silver_classify(read_bronze(spark, folder, spread=True))
 
 
 def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +216,7 @@ def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.plans import refresh
 
     store = _new_store(spark)
-    refresh.silver_refresh(store, read_bronze(spark, folder), True)
+    refresh.silver_refresh(store, read_bronze(spark, folder, spread=True), True)
     return store.read(*refresh.SILVER)
 
 
@@ -225,7 +225,7 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.plans import refresh
 
     store = _new_store(spark)
-    report = refresh.gold_refresh(store, _silver(spark, folder), True)
+    report = refresh.gold_refresh(store, cleaning.silver_classify(read_bronze(spark, folder, spread=True)), True)
     return refresh.row_count_table(spark, report.row_counts)
 
 

@@ -29,14 +29,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw invoice lines with their load time (bronze form)."""
-    return spread_small_input(spark.read.schema(schemas.RAW_LINE).parquet(table_path(folder, "invoice_lines")))
+def read_invoice_lines(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    """Raw invoice lines with their load time (bronze form).
+
+    ``spread`` applies :func:`spread_small_input`; it pays off where heavy
+    per-row work feeds a write (the silver load), not ahead of an aggregate,
+    whose partial stage already does its work where the rows are read.
+    """
+    lines = spark.read.schema(schemas.RAW_LINE).parquet(table_path(folder, "invoice_lines"))
+    return spread_small_input(lines) if spread else lines
 
 
-def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def read_bronze(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     """The eight bronze columns of the raw invoice lines."""
-    return read_invoice_lines(spark, folder).select(*schemas.BRONZE_COLUMNS)
+    return read_invoice_lines(spark, folder, spread).select(*schemas.BRONZE_COLUMNS)
 
 
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
