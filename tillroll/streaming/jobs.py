@@ -8,7 +8,7 @@ restarting it neither loses nor repeats input:
 * merges and per-batch side outputs are written by ``foreachBatch`` into a
   folder named after the batch id with overwrite, so a replayed batch
   rewrites the same rows instead of adding them twice (dimension upserts,
-  incremental bronze);
+  incremental bronze); the stored rows themselves record what is done;
 * running totals live in Spark's state store and the complete result, a few
   rows, is published as a new version of a stored table after each batch
   (monthly revenue, quality audit).
@@ -181,28 +181,31 @@ def _start_dimension_upsert(
 ) -> StreamingQuery:
     """Append never-seen pairs to the dimension stored under ``target``, one folder per batch.
 
-    The stream's deduplication state remembers every pair it has emitted, so
-    a batch only has to be checked against the rows the dimension held
-    before the stream started (``initial``, stored once as batch -1 and read
-    back by partition pruning). The batch's keys sit on the build side of
-    that semi-join, where adaptive execution broadcasts them when small.
-    A replayed batch rewrites its own folder with the same rows.
+    Each batch is first reduced to its distinct pairs, a partial aggregate on
+    every task, so a pair that a third of all lines carry (the anonymous
+    customer in the home country) leaves each task as one row; a streaming
+    deduplication would instead shuffle every line by its pair into one task.
+    The stored dimension itself records what is present: the batch's pairs
+    sit on the build side of a semi-join with it (broadcast by adaptive
+    execution when small), and only the pairs it lacks are written. The
+    rows present before the stream started (``initial``) are stored once as
+    batch -1. A replayed batch ignores its own earlier output and rewrites
+    its folder with the same rows.
     """
     spark = pairs.sparkSession
     if initial is not None and _read_stored(spark, target) is None:
         initial.select(*keys).distinct().write.parquet(_batch_folder(target, SEED_BATCH))
-    first_seen = pairs.dropDuplicates(keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*keys).distinct()
         stored = _read_stored(batch.sparkSession, target)
-        new = batch.select(*keys)
         if stored is not None:
-            seed = stored.where(F.col("batch_id") == SEED_BATCH).select(*keys)
-            present = seed.join(new, _null_safe_match(seed, new, keys), "left_semi")
+            others = stored.where(F.col("batch_id") != batch_id).select(*keys)
+            present = others.join(new, _null_safe_match(others, new, keys), "left_semi")
             new = new.join(present, _null_safe_match(new, present, keys), "left_anti")
         new.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
 
-    writer = first_seen.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = pairs.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
