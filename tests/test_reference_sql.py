@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same multiset of rows as DuckDB runs it."""
+"""Every query with expected-result SQL returns the same multiset of rows as DuckDB runs it."""
 
 import pytest
 
@@ -33,7 +33,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder_name, name):
+def test_matches_duck_sql(spark, data_root, folder_name, name):
     folder = f"{data_root}/{folder_name}"
     run, sql = CASES[name]
     got = run(spark, folder).collect()

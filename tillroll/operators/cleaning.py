@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import parse_invoice_date, parse_invoice_date_strict, space_trim, title_case
-from tillroll.operators.reference_sql import duck_parse_date, duck_title_case
+from tillroll.operators.duck_sql import duck_parse_date, duck_title_case
 
 MISSING_DESCRIPTION = "UNKNOWN PRODUCT"
 ANONYMOUS_CUSTOMER = -1

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import parse_invoice_date
 from tillroll.operators.cleaning import SILVER_CLASSIFY_SQL
-from tillroll.operators.reference_sql import duck_parse_date
+from tillroll.operators.duck_sql import duck_parse_date
 from tillroll.operators.star import FACT_SALES_SQL
 from tillroll.schemas import BRONZE_COLUMNS
 

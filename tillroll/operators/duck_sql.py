@@ -1,6 +1,6 @@
-"""DuckDB building blocks for the reference SQL kept beside each operator.
+"""DuckDB building blocks for the expected-result SQL kept beside each operator.
 
-The reference SQL states, over the raw tables registered as views under
+The expected-result SQL states, over the raw tables registered as views under
 their own names, what each operator returns; tests compare the Spark result
 with it. These helpers spell the cleaning rules once in DuckDB syntax.
 """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import is_blank, is_padded, parse_invoice_date
 from tillroll.operators.cleaning import clean_description
-from tillroll.operators.reference_sql import duck_is_blank, duck_is_padded, duck_parse_date
+from tillroll.operators.duck_sql import duck_is_blank, duck_is_padded, duck_parse_date
 from tillroll.schemas import RAW_LINE
 
 ALL_COLUMNS = [f.name for f in RAW_LINE.fields]
@@ -143,7 +143,7 @@ def audit_rows(totals: DataFrame) -> DataFrame:
     return totals.selectExpr(f"stack({len(AUDIT_ORDER)}, {pairs}) AS (probe, row_count)")
 
 
-# Reference SQL of every probe over the raw lines (DuckDB). The future probe
+# Expected-result SQL of every probe over the raw lines (DuckDB). The future probe
 # uses the current date as its as-of day.
 
 _ALL = ", ".join(ALL_COLUMNS)

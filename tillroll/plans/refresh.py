@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators import cleaning, star
 from tillroll.plans.store import TableStore, enforce_widths
-from tillroll.sources.landed_csv import accepted_rows, first_bad_lines, judge_landed
+from tillroll.sources.landed_csv import accepted_rows, first_bad_lines, validate_landed
 
 log = logging.getLogger(__name__)
 
@@ -86,21 +86,21 @@ def bronze_refresh(
 
     The rejected files are stored beside bronze as ``bronze.rejected_files``
     (file id, name and the line where the first invalid record starts) and
-    published with it. The judged records are written once to a scratch
+    published with it. The checked records are written once to a scratch
     folder, so the lines are shuffled and parsed once for both outputs.
     """
     report = LoadReport("bronze_refresh")
     clock = _Clock(report)
     try:
         begun = time.perf_counter()
-        judged_at = store.scratch(judge_landed(landing_lines))
-        judged = store.spark.read.parquet(judged_at)
-        rejects_at = store.stage(*BRONZE_REJECTS, first_bad_lines(judged, landing_files))
+        checked_at = store.scratch(validate_landed(landing_lines))
+        checked = store.spark.read.parquet(checked_at)
+        rejects_at = store.stage(*BRONZE_REJECTS, first_bad_lines(checked, landing_files))
         rejects = store.spark.read.parquet(rejects_at)
-        rows = accepted_rows(judged, rejects).select(*schemas.BRONZE_COLUMNS)
+        rows = accepted_rows(checked, rejects).select(*schemas.BRONZE_COLUMNS)
         bronze_at = store.stage(*BRONZE, enforce_widths(rows, schemas.BRONZE_WIDTHS))
         clock.step("bronze", begun)
-        store.discard(judged_at)
+        store.discard(checked_at)
         store.publish({BRONZE: bronze_at, BRONZE_REJECTS: rejects_at})
         report.rejected_files = rejects.count()
         report.row_counts["bronze"] = _count(store, bronze_at)
@@ -193,7 +193,7 @@ def row_count_table(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
-# Reference SQL (DuckDB) of the rows the gold refresh reports over the raw lines.
+# Expected-result SQL (DuckDB) of the rows the gold refresh reports over the raw lines.
 GOLD_REFRESH_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count FROM ({sql}) t"
     for name, sql in (

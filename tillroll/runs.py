@@ -176,8 +176,8 @@ def _landed(spark: SparkSession, folder: str):
     from tillroll.sources.landed_csv import ingest_landed
     from tillroll.sources.tables import read_landing_files, read_landing_lines
 
-    judged_path = f"{fresh_folder(spark, 'landed')}/judged"
-    return ingest_landed(read_landing_lines(spark, folder), read_landing_files(spark, folder), judged_path)
+    checked_path = f"{fresh_folder(spark, 'landed')}/checked"
+    return ingest_landed(read_landing_lines(spark, folder), read_landing_files(spark, folder), checked_path)
 
 
 def bronze_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from tillroll import schemas
 from tillroll.operators import cleaning, quality, reports, star
 from tillroll.plans.store import TableStore
-from tillroll.sources.landed_csv import accepted_rows, first_bad_lines, judge_landed
+from tillroll.sources.landed_csv import accepted_rows, first_bad_lines, validate_landed
 
 MONTHLY_REVENUE = ("stream", "revenue_by_month")
 PROBE_COUNTS = ("stream", "quality_audit")
@@ -266,7 +266,7 @@ def start_incremental_bronze(
     the records of the accepted files, ``rejects`` the rejected files with
     their first invalid line, and ``done`` every file handled, which also
     keeps a file from loading twice if its row is delivered again. The
-    judged records of a batch are written once under ``_judged`` so both
+    checked records of a batch are written once under ``_checked`` so both
     outputs read them instead of parsing the lines twice.
     """
 
@@ -277,13 +277,13 @@ def start_incremental_bronze(
         if done is not None:
             files = files.join(done.where(F.col("batch_id") != batch_id).select("file_id"), "file_id", "left_anti")
         lines = landing_lines.join(files.select("file_id"), "file_id", "left_semi")
-        judged_at = _batch_folder(f"{target}/_judged", batch_id)
-        judge_landed(lines).write.mode("overwrite").parquet(judged_at)
-        judged = spark.read.parquet(judged_at)
+        checked_at = _batch_folder(f"{target}/_checked", batch_id)
+        validate_landed(lines).write.mode("overwrite").parquet(checked_at)
+        checked = spark.read.parquet(checked_at)
         rejects_at = _batch_folder(f"{target}/rejects", batch_id)
-        first_bad_lines(judged, files).write.mode("overwrite").parquet(rejects_at)
+        first_bad_lines(checked, files).write.mode("overwrite").parquet(rejects_at)
         rejects = spark.read.parquet(rejects_at)
-        accepted_rows(judged, rejects).write.mode("overwrite").parquet(_batch_folder(f"{target}/bronze", batch_id))
+        accepted_rows(checked, rejects).write.mode("overwrite").parquet(_batch_folder(f"{target}/bronze", batch_id))
         files.select("file_id", "file_name").write.mode("overwrite").parquet(_batch_folder(f"{target}/done", batch_id))
 
     writer = landed_files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
