@@ -218,3 +218,24 @@ def test_landed_tables_with_small_blocks(spark, data_root, monkeypatch):
         [(r["file_id"], r["line_no"], bytearray(r["line"])) for r in lines],
         [(r["file_id"], r["file_name"], r["landed_at"]) for r in files],
     )
+
+
+def test_reject_reasons_name_the_broken_rule(spark, scratch):
+    from tillroll.sources.landed_csv import reject_reasons, validate_landed
+
+    lines, names = _rows_for(FILES)
+    lines_df = spark.createDataFrame(lines, LANDING_LINE)
+    validate_landed(lines_df).write.parquet(f"{scratch}/checked")
+    reasons = reject_reasons(spark.read.parquet(f"{scratch}/checked"), spark.createDataFrame(names, LANDING_FILE))
+    got = {(r.file_id, r.line_no): r.reason for r in reasons.collect()}
+    assert got == {
+        (4, 3): "not eight fields",
+        (5, 2): "quantity is not a 32-bit integer",
+        (6, 2): "unitprice is not a decimal(10,2)",
+        (7, 2): "customerid is not a 32-bit integer",
+        (8, 2): "invoiceno longer than 20 characters",
+        (9, 2): "quoted field never closed",
+        (11, 2): "unitprice is not a decimal(10,2)",
+        (12, 2): "not eight fields",
+        (13, 2): "quantity is not a 32-bit integer",
+    }

@@ -185,6 +185,17 @@ def bronze_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
     return _landed(spark, folder).rows
 
 
+def bronze_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invalid record of the landed files, with the line it starts on and the rule it breaks."""
+    from tillroll.session import fresh_folder
+    from tillroll.sources.landed_csv import reject_reasons, validate_landed
+    from tillroll.sources.tables import read_landing_files, read_landing_lines
+
+    checked_path = f"{fresh_folder(spark, 'landed')}/checked"
+    validate_landed(read_landing_lines(spark, folder)).write.parquet(checked_path)
+    return reject_reasons(spark.read.parquet(checked_path), read_landing_files(spark, folder))
+
+
 def bronze_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files rejected whole, with the line where the first invalid record starts."""
     return _landed(spark, folder).rejects
