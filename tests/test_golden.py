@@ -194,3 +194,30 @@ def test_top_countries(gold):
     got = {r["country"]: (r["total_revenue"], r["ranking"]) for r in reports.top_countries_by_revenue(fact, dim_customer).collect()}
     assert got == {"United Kingdom": (D("45.00"), 1), "Eire": (D("35.00"), 2), "Germany": (D("18.00"), 3),
                    "Italy": (D("18.00"), 3), "Guinea-Bissau": (D("15.00"), 4), "Norway": (D("12.00"), 5)}
+
+
+def test_flag_rules_on_raw_values(spark):
+    rows = [
+        ("C536009", "SHIP", 1), (" C536009", "Q", -1), ("c1", "SHIP ", 0), ("C1", "ship", 2),
+        ("1", "BANK FEE", 1), ("2", "TST9", 1), ("3", "", 1), ("4", "A\n", 1),
+    ]
+    df = spark.createDataFrame(
+        [(i, c, "x", q, "1/1/11", D("1.00"), 1, "X", T0) for i, c, q in rows], RAW_LINE
+    ).drop("ingested_at")
+    got = [(r.is_cancelled, r.is_non_product, r.is_return) for r in cleaning.silver_classify(df).collect()]
+    assert got == [
+        (True, True, False), (False, True, True), (False, False, False), (True, False, False),
+        (False, False, False), (False, False, False), (False, False, False), (False, False, False),
+    ]
+
+
+def test_trim_removes_spaces_only(spark):
+    # a tab is data, not padding
+    df = spark.createDataFrame(
+        [("\t536001 ", " 10001\t", "\t", 1, "1/1/11", D("1.00"), None, "\tuk ", T0)], RAW_LINE
+    )
+    row = cleaning.silver_clean(df.drop("ingested_at")).collect()[0]
+    assert row.invoiceno == "\t536001" and row.stockcode == "10001\t"
+    assert row.description == "\t" and row.country == "\tUk" and row.customerid == -1
+    assert quality.run_probe(df, "dq_description_missing").count() == 0
+    assert quality.run_probe(df, "dq_invoiceno_padded").count() == 1
