@@ -194,6 +194,7 @@ def test_invented_files(spark):
 
 def test_records_across_line_blocks(spark, monkeypatch):
     monkeypatch.setattr(landed_csv, "LINE_BLOCK", 3)
+    monkeypatch.setattr(landed_csv, "BLOCK_FANOUT", 2)
     lines, names = _rows_for(FILES)
     _check_against_brute_force(spark, lines, names)
 
@@ -210,6 +211,7 @@ def test_landed_tables(spark, data_root, folder_name):
 
 def test_landed_tables_with_small_blocks(spark, data_root, monkeypatch):
     monkeypatch.setattr(landed_csv, "LINE_BLOCK", 7)
+    monkeypatch.setattr(landed_csv, "BLOCK_FANOUT", 5)
     folder = f"{data_root}/sf0.01"
     lines = pq.read_table(f"{folder}/landing_csv.parquet").to_pylist()
     files = pq.read_table(f"{folder}/landing_files.parquet").to_pylist()
