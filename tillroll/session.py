@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse relies on: ANSI arithmetic so decimal overflow fails
 # instead of producing NULL, UTC wall clock for the time-zone-free timestamps,
@@ -58,3 +58,16 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty sub-folder of the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/tillroll/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but the result is scanned as
+    Parquet, so a plan that uses it in several branches can share one
+    shuffle of whatever it joins (a checkpoint's scan does not take part in
+    exchange reuse).
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
