@@ -19,6 +19,7 @@ name; the log, not the catalog, is the source of truth, and
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 import uuid
 
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+log = logging.getLogger(__name__)
+
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("database", T.StringType()),
@@ -124,13 +127,20 @@ class TableStore:
             self._register(db, tbl, loc)
 
     def _register(self, database: str, table: str, location: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/{database}'")
+        """Point the catalog name at ``location``; best effort, as the log already holds the truth."""
         name = f"`{database}`.`{table}`"
-        if self.spark.catalog.tableExists(f"{database}.{table}"):
+        try:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/{database}'")
+            if not self.spark.catalog.tableExists(f"{database}.{table}"):
+                try:
+                    self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+                    return
+                except AnalysisException:
+                    pass  # created meanwhile by another job of this session; repoint it below
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        except AnalysisException as error:
+            log.warning("could not register %s.%s at %s: %s", database, table, location, error)
 
     def register_all(self) -> None:
         """Register the latest version of every published table in this session's catalog."""
