@@ -221,3 +221,16 @@ def test_trim_removes_spaces_only(spark):
     assert row.description == "\t" and row.country == "\tUk" and row.customerid == -1
     assert quality.run_probe(df, "dq_description_missing").count() == 0
     assert quality.run_probe(df, "dq_invoiceno_padded").count() == 1
+
+
+def test_revenue_overflow_fails_with_or_without_ansi(spark):
+    rows = [("1", "10001", "GOLD", 101, "1/8/11 9:00", D("99999999.99"), 9, "Spain", T0)]
+    silver = cleaning.silver_classify(spark.createDataFrame(rows, RAW_LINE).drop("ingested_at"))
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            with pytest.raises(Exception):
+                star.fact_sales(silver).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -24,6 +24,14 @@ def fact_sales(silver: DataFrame) -> DataFrame:
     keep = (
         ~F.col("is_cancelled") & ~F.col("is_return") & ~F.col("is_non_product") & F.col("unitprice").isNotNull()
     )
+    revenue = (F.col("unitprice") * F.col("quantity")).cast("decimal(12,2)")
+    # With ANSI mode the cast itself fails on overflow; without it the cast
+    # gives NULL, which is turned into the same failure here.
+    revenue = F.when(
+        revenue.isNull(),
+        F.raise_error(F.concat(F.lit("revenue out of range for decimal(12,2): "), F.col("unitprice").cast("string"),
+                               F.lit(" x "), F.col("quantity").cast("string"))),
+    ).otherwise(revenue)
     return silver.where(keep).select(
         F.col("invoiceno").alias("invoice_number"),
         F.col("stockcode").alias("stock_code"),
@@ -31,7 +39,7 @@ def fact_sales(silver: DataFrame) -> DataFrame:
         F.col("invoicedate").cast("date").alias("invoice_date"),
         F.col("quantity"),
         F.col("unitprice").alias("unit_price"),
-        (F.col("unitprice") * F.col("quantity")).cast("decimal(12,2)").alias("revenue"),
+        revenue.alias("revenue"),
     )
 
 
