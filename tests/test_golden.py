@@ -50,11 +50,6 @@ def gold(lines):
     return star.fact_sales(silver), star.dim_product(silver), star.dim_customer(silver), silver
 
 
-def _row_numbers(df, lines_df, col):
-    got = sorted(r[0] for r in df.collect())
-    return got
-
-
 @pytest.mark.parametrize(
     "probe, expected_rows",
     [
@@ -140,10 +135,6 @@ def test_fact_and_dimensions(gold):
     assert star.product_prices(silver).count() == 17
 
 
-def _pairs(df):
-    return sorted((tuple(r) for r in df.collect()), key=str)
-
-
 def test_product_revenue_reports(gold):
     fact, dim_product, _, _ = gold
     top = dict(reports.top_products_by_revenue(fact, dim_product, 2).collect())
