@@ -7,6 +7,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.helpers import multiset
 from tillroll.schemas import LANDING_FILE, LANDING_LINE
@@ -241,3 +243,43 @@ def test_reject_reasons_name_the_broken_rule(spark, scratch):
         (12, 2): "not eight fields",
         (13, 2): "quantity is not a 32-bit integer",
     }
+
+
+# Random files built from fields that need quoting; the content is made up for the test.
+_field_text = st.text(alphabet=list('ab ,"\n\r£') + ["1", "-", "."], max_size=6)
+
+
+def _csv_field(value: str | None) -> str:
+    if value is None:
+        return ""
+    if any(ch in value for ch in ',"\n\r') or value == "":
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+@st.composite
+def _landed_file(draw):
+    records = []
+    for _ in range(draw(st.integers(min_value=0, max_value=6))):
+        width = draw(st.sampled_from([8, 8, 8, 7, 9]))
+        fields = []
+        for i in range(width):
+            if i in (3, 6):
+                fields.append(draw(st.sampled_from(["", "12", "-3", "x", "2147483648"])))
+            elif i == 5:
+                fields.append(draw(st.sampled_from(["", "1.5", "2.005", "1,5", "-0.01"])))
+            else:
+                fields.append(_csv_field(draw(st.one_of(st.none(), _field_text))))
+        records.append(",".join(fields))
+    crlf = draw(st.booleans())
+    body = "\n".join([HEADER] + records)
+    if crlf:
+        body = body.replace("\n", "\r\n")
+    return body.split("\n")
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(_landed_file(), min_size=1, max_size=4))
+def test_random_files_match_brute_force(spark, files):
+    lines, names = _rows_for({fid: content for fid, content in enumerate(files, start=1)})
+    _check_against_brute_force(spark, lines, names)
