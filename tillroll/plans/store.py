@@ -110,11 +110,13 @@ class TableStore:
         """Remove a scratch folder this store wrote in the current run; any other path is left alone."""
         if location not in self._scratch:
             return
-        jvm = getattr(self.spark.sparkContext, "_jvm", None)
-        if jvm is None:
+        try:
+            context = self.spark.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        except Exception as error:  # no JVM gateway (Spark Connect) or file system refused: keep the folder
+            log.warning("could not remove scratch folder %s: %s", location, error)
             return
-        path = jvm.org.apache.hadoop.fs.Path(location)
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
         self._scratch.discard(location)
 
     def publish(self, locations: dict[tuple[str, str], str]) -> None:

@@ -47,7 +47,10 @@ def shared_folder(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            configured = None
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -19,10 +19,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     the default parallelism is cheap; an input large enough to fill the
     cluster already has enough splits and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect): leave the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def table_path(folder: str, name: str) -> str:
