@@ -11,6 +11,7 @@ published together as ``reports.<name>`` tables.
 
 from __future__ import annotations
 
+import functools
 import time
 
 from pyspark.sql import DataFrame
@@ -66,5 +67,9 @@ def run_report_suite(
         staged[("reports", name)] = store.stage("reports", name, df)
         seconds[name] = time.perf_counter() - begun
     store.publish(staged)
-    counts = {key[1]: store.spark.read.parquet(loc).count() for key, loc in staged.items()}
+    # One job counts all ten stored reports.
+    tagged = [store.spark.read.parquet(loc).select(F.lit(key[1]).alias("report")) for key, loc in staged.items()]
+    stored = functools.reduce(DataFrame.unionByName, tagged).groupBy("report").count().collect()
+    counts = {name: 0 for name in REPORT_NAMES}
+    counts.update({row["report"]: row["count"] for row in stored})
     return counts, seconds
