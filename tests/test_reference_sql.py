@@ -27,6 +27,7 @@ CASES = {
     "resent_lines": (runs.resent_lines, diagnostics.RESENT_LINES_SQL),
     "customer_country_conflicts": (runs.customer_country_conflicts, diagnostics.CUSTOMER_COUNTRY_CONFLICTS_SQL),
     "late_arrivals": (runs.late_arrivals, diagnostics.LATE_ARRIVALS_SQL),
+    "product_description_variants": (runs.product_description_variants, diagnostics.PRODUCT_DESCRIPTION_VARIANTS_SQL),
     **{name: (getattr(runs, name), sql) for name, sql in quality.PROBE_SQL.items()},
 }
 

@@ -3,7 +3,9 @@
 The warehouse keeps every delivered line and joins dimensions on keys that
 are not unique, on purpose. These queries size the effects of that:
 lines the source delivered more than once, customers seen in several
-countries (whose revenue the country report counts once per country), and
+countries (whose revenue the country report counts once per country), codes
+stored with several descriptions (counted once per spelling by the product
+reports), and
 lines that arrived long after their invoice date (which keep changing
 monthly totals in the streaming job).
 """
@@ -67,6 +69,33 @@ def customer_country_conflicts(silver: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def product_description_variants(silver: DataFrame, fact: DataFrame) -> DataFrame:
+    """Stock codes stored with more than one cleaned description.
+
+    ``description_count`` counts the distinct descriptions of the trimmed
+    code; ``repeated_revenue`` is the code's fact revenue times
+    ``description_count - 1``, the amount the product revenue reports count
+    more than once because of these spellings. A NULL code never joins, so
+    it is left out.
+    """
+    variants = (
+        silver.where(F.col("stockcode").isNotNull())
+        .select(F.col("stockcode").alias("stock_code"), "description")
+        .distinct()
+        .groupBy("stock_code")
+        .agg(F.count(F.lit(1)).alias("description_count"))
+        .where(F.col("description_count") > 1)
+    )
+    revenue = fact.groupBy("stock_code").agg(F.sum("revenue").alias("_rev"))
+    return variants.join(revenue, "stock_code", "left").select(
+        "stock_code",
+        "description_count",
+        (F.coalesce(F.col("_rev"), F.lit(0)) * (F.col("description_count") - 1)).cast("decimal(22,2)").alias(
+            "repeated_revenue"
+        ),
+    )
+
+
 def late_arrivals(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per invoice year and month: lines, lines loaded over ``late_after_days`` days after the invoice, and the longest delay.
 
@@ -101,6 +130,16 @@ SELECT c.customer_id, c.country_count,
 FROM c LEFT JOIN r ON c.customer_id = r.customer_id
 """
 
+PRODUCT_DESCRIPTION_VARIANTS_SQL = f"""
+WITH s AS ({SILVER_CLASSIFY_SQL}), f AS ({FACT_SALES_SQL}),
+v AS (SELECT stockcode AS stock_code, count(*)::BIGINT AS description_count
+      FROM (SELECT DISTINCT stockcode, description FROM s WHERE stockcode IS NOT NULL) GROUP BY 1 HAVING count(*) > 1),
+r AS (SELECT stock_code, sum(revenue) AS rev FROM f GROUP BY 1)
+SELECT v.stock_code, v.description_count,
+       (coalesce(r.rev, 0) * (v.description_count - 1))::DECIMAL(22,2) AS repeated_revenue
+FROM v LEFT JOIN r ON v.stock_code = r.stock_code
+"""
+
 _PARSED = duck_parse_date("invoicedate")
 LATE_ARRIVALS_SQL = f"""
 WITH p AS (SELECT {_PARSED} AS t, ingested_at FROM invoice_lines),

@@ -382,6 +382,14 @@ def customer_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.customer_country_conflicts(silver, star.fact_sales(silver))
 
 
+def product_description_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock codes stored with several descriptions and the revenue the product reports repeat for them."""
+    from tillroll.operators import diagnostics
+
+    silver = _silver(spark, folder)
+    return diagnostics.product_description_variants(silver, star.fact_sales(silver))
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per invoice month, how many lines were loaded late and the longest delay."""
     from tillroll.operators import diagnostics
