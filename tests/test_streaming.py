@@ -165,3 +165,20 @@ def test_dimension_upsert_respects_existing_rows(spark, data_root, scratch, arri
     )
     got = jobs.read_dimension(spark, f"{scratch}/cust", ["customer_id", "country"]).collect()
     assert multiset(got) == multiset(want.collect())
+
+
+def test_audit_stream_keeps_its_first_as_of_day(spark, data_root, scratch, arriving_lines):
+    import datetime as dt
+
+    source, names = arriving_lines
+    store = TableStore(spark, f"{scratch}/store")
+    first_day, other_day = dt.date(2011, 6, 1), dt.date(2099, 1, 1)
+    days = iter([first_day, other_day])
+    _run_in_two_stops(
+        source, names,
+        lambda: jobs.start_quality_audit_stream(_lines_stream(spark, source), store, f"{scratch}/cp", next(days)),
+    )
+    lines = read_invoice_lines(spark, f"{data_root}/odd")
+    want = quality.quality_audit(lines, first_day).collect()
+    assert multiset(store.read(*jobs.PROBE_COUNTS).collect()) == multiset(want)
+    assert dict(want)["dq_invoicedate_future"] != dict(quality.quality_audit(lines, other_day).collect())["dq_invoicedate_future"]
