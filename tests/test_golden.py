@@ -120,6 +120,7 @@ def test_silver_rules(gold):
 
 
 def test_silver_fails_on_impossible_date(spark):
+    # a made-up line with an impossible date
     bad = spark.createDataFrame([("1", "2", "x", 1, "2/30/11 1:00", D("1.00"), 1, "X", T0)], RAW_LINE)
     with pytest.raises(Exception, match="invalid invoice date"):
         cleaning.silver_classify(bad.drop("ingested_at")).collect()
@@ -215,6 +216,7 @@ def test_trim_removes_spaces_only(spark):
 
 
 def test_revenue_overflow_fails_with_or_without_ansi(spark):
+    # a made-up line whose revenue cannot fit decimal(12,2)
     rows = [("1", "10001", "GOLD", 101, "1/8/11 9:00", D("99999999.99"), 9, "Spain", T0)]
     silver = cleaning.silver_classify(spark.createDataFrame(rows, RAW_LINE).drop("ingested_at"))
     before = spark.conf.get("spark.sql.ansi.enabled")

@@ -135,6 +135,7 @@ def test_silver_stream_stops_on_bad_date(spark, scratch):
     from decimal import Decimal
 
     source = f"{scratch}/bad"
+    # a made-up line with an impossible date
     rows = [("1", "A", "x", 1, "2/30/11 1:00", Decimal("1.00"), 1, "X", dt.datetime(2011, 1, 1))]
     spark.createDataFrame(rows, RAW_LINE).write.parquet(f"{source}/lines-000.parquet")
     query = jobs.start_silver_stream(
