@@ -183,3 +183,13 @@ def test_audit_stream_keeps_its_first_as_of_day(spark, data_root, scratch, arriv
     want = quality.quality_audit(lines, first_day).collect()
     assert multiset(store.read(*jobs.PROBE_COUNTS).collect()) == multiset(want)
     assert dict(want)["dq_invoicedate_future"] != dict(quality.quality_audit(lines, other_day).collect())["dq_invoicedate_future"]
+
+
+def test_incremental_bronze_removes_its_checked_records(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    stream = jobs.stream_table(spark, folder, "landing_files.parquet", LANDING_FILE)
+    jobs.run_until_caught_up(
+        jobs.start_incremental_bronze(stream, read_landing_lines(spark, folder), f"{scratch}/out", f"{scratch}/cp")
+    )
+    assert not os.path.exists(f"{scratch}/out/_checked/batch_id=0".replace("file:", ""))
+    assert jobs.read_incremental_bronze(spark, f"{scratch}/out").count() > 0

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tillroll.session import remove_folder
+
 log = logging.getLogger(__name__)
 
 _LOG_SCHEMA = T.StructType(
@@ -110,12 +112,8 @@ class TableStore:
         """Remove a scratch folder this store wrote in the current run; any other path is left alone."""
         if location not in self._scratch:
             return
-        try:
-            context = self.spark.sparkContext
-            path = context._jvm.org.apache.hadoop.fs.Path(location)
-            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
-        except Exception as error:  # no JVM gateway (Spark Connect) or file system refused: keep the folder
-            log.warning("could not remove scratch folder %s: %s", location, error)
+        if not remove_folder(self.spark, location):
+            log.warning("could not remove scratch folder %s", location)
             return
         self._scratch.discard(location)
 

@@ -74,3 +74,18 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_folder(spark: SparkSession, location: str) -> bool:
+    """Delete a folder through the cluster's file system; callers pass only folders they made.
+
+    Returns False (and leaves the folder) where the session has no JVM
+    gateway to the file system, as with Spark Connect.
+    """
+    try:
+        context = spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        return True
+    except Exception:
+        return False

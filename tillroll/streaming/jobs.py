@@ -31,6 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from tillroll import schemas
 from tillroll.operators import cleaning, quality, reports, star
 from tillroll.plans.store import TableStore
+from tillroll.session import remove_folder
 from tillroll.sources.landed_csv import accepted_rows, first_bad_lines, validate_landed
 
 MONTHLY_REVENUE = ("stream", "revenue_by_month")
@@ -267,7 +268,8 @@ def start_incremental_bronze(
     their first invalid line, and ``done`` every file handled, which also
     keeps a file from loading twice if its row is delivered again. The
     checked records of a batch are written once under ``_checked`` so both
-    outputs read them instead of parsing the lines twice.
+    outputs read them instead of parsing the lines twice, and removed when
+    the batch is done.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -285,6 +287,7 @@ def start_incremental_bronze(
         rejects = spark.read.parquet(rejects_at)
         accepted_rows(checked, rejects).write.mode("overwrite").parquet(_batch_folder(f"{target}/bronze", batch_id))
         files.select("file_id", "file_name").write.mode("overwrite").parquet(_batch_folder(f"{target}/done", batch_id))
+        remove_folder(spark, checked_at)  # written by this batch; a replay writes it again
 
     writer = landed_files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
