@@ -71,11 +71,11 @@ class TableStore:
             return None
 
     def current_location(self, database: str, table: str) -> str | None:
-        log = self._log()
-        if log is None:
+        entries = self._log()
+        if entries is None:
             return None
         latest = (
-            log.where((F.col("database") == database) & (F.col("table") == table))
+            entries.where((F.col("database") == database) & (F.col("table") == table))
             .orderBy(F.desc("publish_id"))
             .select("location")
             .limit(1)
@@ -144,10 +144,10 @@ class TableStore:
 
     def register_all(self) -> None:
         """Register the latest version of every published table in this session's catalog."""
-        log = self._log()
-        if log is None:
+        entries = self._log()
+        if entries is None:
             return
-        latest = log.withColumn(
+        latest = entries.withColumn(
             "_n", F.row_number().over(Window.partitionBy("database", "table").orderBy(F.desc("publish_id")))
         ).where("_n = 1")
         for row in latest.collect():
