@@ -172,12 +172,12 @@ def quality_audit(spark: SparkSession, folder: str, as_of: dt.date | None = None
 
 
 def _landed(spark: SparkSession, folder: str):
-    from tillroll.session import fresh_folder
+    # One query plan: the rows and the rejected files share one scan and
+    # shuffle of the lines, so the checked records need not be written.
     from tillroll.sources.landed_csv import ingest_landed
     from tillroll.sources.tables import read_landing_files, read_landing_lines
 
-    checked_path = f"{fresh_folder(spark, 'landed')}/checked"
-    return ingest_landed(read_landing_lines(spark, folder), read_landing_files(spark, folder), checked_path)
+    return ingest_landed(read_landing_lines(spark, folder), read_landing_files(spark, folder))
 
 
 def bronze_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +186,11 @@ def bronze_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Every invalid record of the landed files, with the line it starts on and the rule it breaks."""
+    """Every invalid record of the landed files, with the line it starts on and the rule it breaks.
+
+    The checked records are written first: a filter on the rule column of the
+    lazy plan would be pushed into the parse and repeat its expressions.
+    """
     from tillroll.session import fresh_folder
     from tillroll.sources.landed_csv import reject_reasons, validate_landed
     from tillroll.sources.tables import read_landing_files, read_landing_lines
