@@ -64,7 +64,7 @@ def _exact_growth(a: Decimal, b: Decimal):
     return f"{sign}{mag // 100}.{mag % 100:02d}%"
 
 
-cents = st.integers(min_value=0, max_value=10**13).map(lambda c: Decimal(c) / 100)
+cents = st.integers(min_value=-(10**13), max_value=10**13).map(lambda c: Decimal(c) / 100)
 
 
 @settings(max_examples=60, deadline=None)
