@@ -1,5 +1,7 @@
 """The shared folder, fresh run folders and materialized intermediates."""
 
+import os
+
 from tillroll.session import fresh_folder, materialize, remove_folder, shared_folder
 
 
@@ -19,4 +21,4 @@ def test_remove_folder(spark):
     path = fresh_folder(spark, "test-remove")
     spark.range(2).write.parquet(path)
     assert remove_folder(spark, path)
-    assert spark.range(1).count() == 1
+    assert not os.path.exists(path.removeprefix("file:"))
