@@ -9,6 +9,7 @@ predicate and output columns. The audit counts all twenty in one scan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,12 @@ EARLIEST_PLAUSIBLE_DATE = dt.date(1900, 1, 1)
 
 @dataclass(frozen=True)
 class Probe:
+    """A row probe: the rows it finds (given the as-of day) and the columns it reports."""
+
     name: str
     finds: str
-    predicate: object  # callable(as_of Column) -> Column
-    outputs: object  # callable() -> list[Column]
+    predicate: Callable[[Column], Column]
+    outputs: Callable[[], list[Column]]
 
 
 def _cols(*names: str):
