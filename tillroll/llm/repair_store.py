@@ -27,7 +27,8 @@ from tillroll.session import fresh_folder
 SHARD_IDS = 1 << 20  # ids after which a shard is closed at the next document's end
 FREQUENT = 8  # a pair is replaced if it occurs so often in its shard
 WORTH = 0.02  # another pass is made if the last one saved this share of the symbols
-REMEMBERED = 400_000  # words whose ids a worker keeps
+REMEMBERED = 1_000_000  # words whose ids a worker keeps
+JOINED = 500  # words that are encoded as one text
 _TABLE_BITS = 20
 
 SCHEMA = "part int, shard int, keys array<long>, lengths array<int>, alphabet int, rules binary, expansions binary, symbols binary"
@@ -39,22 +40,40 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.alphabet = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.special = {t.content.encode(): i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
         self.known: dict[bytes, bytes] = {}
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word. Many words are encoded as one text, with a special token between them."""
+        if not self.special:
+            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+            return [np.array(c.ids, dtype="<u4").tobytes() for c in coded]
+        between, mark = next(iter(self.special.items()))
+        joined = [between.join([*words[i : i + JOINED], b""]).decode("utf-8", "replace") for i in range(0, len(words), JOINED)]
+        ids = np.concatenate([np.array(c.ids, dtype="<u4") for c in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        ends, raw = np.flatnonzero(ids == mark).tolist(), ids.tobytes()
+        return [raw[4 * b : 4 * e] for b, e in zip([0, *(e + 1 for e in ends)], ends)]
+
     def encode(self, texts: list[bytes], end: int) -> list[bytes]:
         """For each text its ids and then ``end``, as little-endian 32-bit numbers."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
-        split = [t.split() for t in texts]
-        every = set().union(*split)
-        new = every.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-            new = every
-        words = list(new)
-        coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(c.ids, dtype="<u4").tobytes()) for w, c in zip(words, coded))
-        ids_of, last = self.known.__getitem__, np.array([end], dtype="<u4").tobytes()
-        return [b"".join(map(ids_of, words)) + last for words in split]
+        split = [t.split() for t in texts]
+        coded = [list(map(self.known.get, words)) for words in split]
+        missing = [[i for i, c in enumerate(ids) if c is None] if None in ids else [] for ids in coded]
+        new = {words[i] for words, at in zip(split, missing) for i in at}
+        plain = [w for w in new if not any(s in w for s in self.special)]
+        if plain:
+            self.known.update(zip(plain, self._encode_words(plain)))
+        for word in new.difference(plain):  # text that looks like a special token
+            self.known[word] = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, dtype="<u4").tobytes()
+        last = np.array([end], dtype="<u4").tobytes()
+        for words, ids, at in zip(split, coded, missing):
+            for i in at:
+                ids[i] = self.known[words[i]]
+            ids.append(last)
+        return [b"".join(ids) for ids in coded]
 
 
 @dataclass(frozen=True)
