@@ -208,8 +208,8 @@ def number_tokens(df: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
             columns = [ragged(np.concatenate(ids), np.array(lengths), pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(rare, type=pa.binary())), pa.ListArray.from_arrays(offsets, pa.array(times, type=pa.int32()))]
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *columns], names=[*kept, "ids", "rare", "times"])
 
-    fields = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept)
-    return df.mapInArrow(run, f"{fields}, ids array<int>, rare array<binary>, times array<int>")
+    fields = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept]
+    return df.mapInArrow(run, ", ".join([*fields, "ids array<int>", "rare array<binary>", "times array<int>"]))
 
 
 def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
