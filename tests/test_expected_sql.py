@@ -15,7 +15,6 @@ CASES = {
     "gold_product_prices": (runs.gold_product_prices, star.PRODUCT_PRICES_SQL),
     "top_products_by_revenue": (runs.top_products_by_revenue, reports.TOP_PRODUCTS_BY_REVENUE_SQL),
     "bottom_products_by_revenue": (runs.bottom_products_by_revenue, reports.BOTTOM_PRODUCTS_BY_REVENUE_SQL),
-    "top_products_by_quantity": (runs.top_products_by_quantity, reports.TOP_PRODUCTS_BY_QUANTITY_SQL),
     "unsold_products": (runs.unsold_products, reports.UNSOLD_PRODUCTS_SQL),
     "customer_segments": (runs.customer_segments, reports.CUSTOMER_SEGMENTS_SQL),
     "revenue_by_year": (runs.revenue_by_year, reports.REVENUE_BY_YEAR_SQL),

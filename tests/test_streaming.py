@@ -118,7 +118,7 @@ def test_incremental_bronze_loads_each_file_once(spark, data_root, scratch):
 
     def start():
         stream = jobs.stream_table(spark, source, "files-*.parquet", LANDING_FILE, max_files_per_trigger=1)
-        return jobs.start_incremental_bronze(stream, lines, f"{scratch}/bronze", f"{scratch}/cp")
+        return jobs.start_incremental_bronze(stream, lambda: lines, f"{scratch}/bronze", f"{scratch}/cp")
 
     _run_in_two_stops(source, names, start)
     want = ingest_landed(lines, read_landing_files(spark, folder))
@@ -189,7 +189,7 @@ def test_incremental_bronze_removes_its_checked_records(spark, data_root, scratc
     folder = f"{data_root}/sf0.001"
     stream = jobs.stream_table(spark, folder, "landing_files.parquet", LANDING_FILE)
     jobs.run_until_caught_up(
-        jobs.start_incremental_bronze(stream, read_landing_lines(spark, folder), f"{scratch}/out", f"{scratch}/cp")
+        jobs.start_incremental_bronze(stream, lambda: read_landing_lines(spark, folder), f"{scratch}/out", f"{scratch}/cp")
     )
     assert not os.path.exists(f"{scratch}/out/_checked/batch_id=0".replace("file:", ""))
     assert jobs.read_incremental_bronze(spark, f"{scratch}/out").count() > 0

@@ -112,7 +112,7 @@ def run_probe(lines: DataFrame, name: str, as_of: dt.date | None = None) -> Data
     if name == "dq_country_values":
         return country_values(lines)
     probe = PROBES_BY_NAME[name]
-    return with_parsed_date(lines).where(F.coalesce(probe.predicate(_as_of_column(as_of)), F.lit(False))).select(*probe.outputs())
+    return with_parsed_date(lines).where(probe.predicate(_as_of_column(as_of))).select(*probe.outputs())
 
 
 def country_values(lines: DataFrame) -> DataFrame:

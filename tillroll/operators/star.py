@@ -43,14 +43,37 @@ def fact_sales(silver: DataFrame) -> DataFrame:
     )
 
 
+def net_sales(silver: DataFrame) -> DataFrame:
+    """Stock code and revenue of priced product lines, negative for cancellations and returns.
+
+    Lines with a NULL flag are left out. Revenue outside ``decimal(12,2)`` fails the query.
+    """
+    flagged = silver.where("not is_non_product and is_cancelled is not null and is_return is not null and unitprice is not null")
+    amount = F.col("unitprice") * F.abs(F.col("quantity").cast("long"))
+    signed = F.when(F.col("is_cancelled") | F.col("is_return"), -amount).otherwise(amount)
+    fits = F.abs(signed) < F.lit("10000000000").cast("decimal(11,0)")
+    revenue = F.when(signed.isNull() | fits, signed).otherwise(F.raise_error(F.lit("revenue exceeds decimal(12,2)")).cast("decimal(12,2)"))
+    return flagged.select(F.col("stockcode").alias("stock_code"), revenue.cast("decimal(12,2)").alias("revenue"))
+
+
+def customer_pairs(silver: DataFrame) -> DataFrame:
+    """The customer and cleaned country of every silver line."""
+    return silver.select(F.col("customerid").alias("customer_id"), F.col("country"))
+
+
 def dim_customer(silver: DataFrame) -> DataFrame:
     """Every distinct (customer, cleaned country) pair over all silver lines."""
-    return silver.select(F.col("customerid").alias("customer_id"), F.col("country")).distinct()
+    return customer_pairs(silver).distinct()
+
+
+def product_pairs(silver: DataFrame) -> DataFrame:
+    """The trimmed stock code and cleaned description of every silver line."""
+    return silver.select(F.col("stockcode").alias("stock_code"), F.col("description"))
 
 
 def dim_product(silver: DataFrame) -> DataFrame:
     """Every distinct (trimmed stock code, cleaned description) pair over all silver lines."""
-    return silver.select(F.col("stockcode").alias("stock_code"), F.col("description")).distinct()
+    return product_pairs(silver).distinct()
 
 
 def product_prices(silver: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each job builds its layer with the operators, stages it in the
 :class:`~tillroll.plans.store.TableStore` and publishes it only when every
 write has succeeded, so a failure keeps the previous content readable. Each
 returns a :class:`LoadReport` with the run's duration, per-table durations,
-row counts and, on failure, the error's SQL state, condition and message.
+row counts and, on failure, the error's SQL state, condition, message and detail.
 By default a failure is reported, not raised; ``raise_on_error`` re-raises
 it after the report is logged.
 """
@@ -45,12 +45,14 @@ class LoadReport:
     error_state: str | None = None
     error_condition: str | None = None
     error_message: str | None = None
+    error_detail: dict[str, str] = field(default_factory=dict)
 
     def fail(self, error: BaseException) -> None:
         self.succeeded = False
         if isinstance(error, PySparkException):
             self.error_state = error.getSqlState()
             self.error_condition = error.getCondition()
+            self.error_detail = dict(error.getMessageParameters() or {})
         self.error_message = str(error)
         log.error(
             "%s failed: state=%s condition=%s message=%s",
@@ -91,6 +93,7 @@ def bronze_refresh(
     """
     report = LoadReport("bronze_refresh")
     clock = _Clock(report)
+    checked_at = None
     try:
         begun = time.perf_counter()
         checked_at = store.scratch(validate_landed(landing_lines))
@@ -100,16 +103,17 @@ def bronze_refresh(
         rows = accepted_rows(checked, rejects).select(*schemas.BRONZE_COLUMNS)
         bronze_at = store.stage(*BRONZE, enforce_widths(rows, schemas.BRONZE_WIDTHS))
         clock.step("bronze", begun)
-        store.discard(checked_at)
-        store.publish({BRONZE: bronze_at, BRONZE_REJECTS: rejects_at})
         report.rejected_files = rejects.count()
         report.row_counts["bronze"] = _count(store, bronze_at)
+        store.publish({BRONZE: bronze_at, BRONZE_REJECTS: rejects_at})  # the last step that can fail
         report.succeeded = True
     except Exception as error:
         report.fail(error)
         if raise_on_error:
             raise
     finally:
+        if checked_at is not None:
+            store.discard(checked_at)
         clock.done()
     return report
 
@@ -125,12 +129,12 @@ def silver_refresh(store: TableStore, bronze: DataFrame, raise_on_error: bool =
         started = store.spark.range(1).select(F.localtimestamp().alias("t")).first()["t"]
         begun = time.perf_counter()
         silver = cleaning.silver_classify(bronze).withColumn(
-            "load_timestamp", F.lit(started).cast("timestamp_ntz")
+            "load_timestamp", F.lit(started.isoformat(" ")).cast("timestamp_ntz")  # as text: Python's time zone plays no part
         )
         silver_at = store.stage(*SILVER, silver)
         clock.step("silver", begun)
-        store.publish({SILVER: silver_at})
         report.row_counts["silver"] = _count(store, silver_at)
+        store.publish({SILVER: silver_at})
         report.succeeded = True
     except Exception as error:
         report.fail(error)
@@ -161,9 +165,9 @@ def gold_refresh(store: TableStore, silver: DataFrame, raise_on_error: bool = Fa
             begun = time.perf_counter()
             staged[key] = store.stage(*key, enforce_widths(build(silver), widths))
             clock.step(key[1], begun)
-        store.publish(staged)
         for key, location in staged.items():
             report.row_counts[key[1]] = _count(store, location)
+        store.publish(staged)
         report.succeeded = True
     except Exception as error:
         report.fail(error)

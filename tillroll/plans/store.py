@@ -89,6 +89,21 @@ class TableStore:
             raise LookupError(f"{database}.{table} has not been published under {self.root}")
         return self.spark.read.parquet(location)
 
+    def read_together(self, *keys: tuple[str, str]) -> list[DataFrame]:
+        """Several tables as of one moment: a publish made meanwhile shows in all of them or in none.
+
+        The catalog names change one by one; readers that need tables to agree use this.
+        """
+        entries = self._log()
+        newest: dict[tuple[str, str], str] = {}
+        if entries is not None:
+            latest = entries.groupBy("database", "table").agg(F.max_by("location", "publish_id").alias("location"))
+            newest = {(r["database"], r["table"]): r["location"] for r in latest.collect()}
+        missing = [".".join(k) for k in keys if k not in newest]
+        if missing:
+            raise LookupError(f"{', '.join(missing)} not published under {self.root}")
+        return [self.spark.read.parquet(newest[k]) for k in keys]
+
     def exists(self, database: str, table: str) -> bool:
         return self.current_location(database, table) is not None
 
@@ -139,7 +154,7 @@ class TableStore:
                     pass  # created meanwhile by another job of this session; repoint it below
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {name}")
-        except AnalysisException as error:
+        except Exception as error:  # the tables are published; a catalog that is down must not undo that
             log.warning("could not register %s.%s at %s: %s", database, table, location, error)
 
     def register_all(self) -> None:

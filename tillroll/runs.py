@@ -31,12 +31,12 @@ def _gold(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataF
 
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean every raw invoice line (eight columns, no row dropped)."""
-    return cleaning.silver_clean(read_bronze(spark, folder, spread=True))
+    return cleaning.silver_clean(read_bronze(spark, folder))
 
 
 def silver_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Clean every raw invoice line and flag cancellations, returns and non-product charges."""
-    return cleaning.silver_classify(read_bronze(spark, folder, spread=True))
+    return cleaning.silver_classify(read_bronze(spark, folder))
 
 
 def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +68,12 @@ def top_products_by_revenue(spark: SparkSession, folder: str, n: int = 5) -> Dat
     return reports.top_products_by_revenue(fact, dim_product, n)
 
 
+def top_products_by_revenue_netted(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Product descriptions with the highest revenue after cancellations and returns are taken off."""
+    silver = _silver(spark, folder)
+    return reports.top_products_by_revenue(star.net_sales(silver), star.dim_product(silver), n)
+
+
 def bottom_products_by_revenue(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Sold product descriptions with the n lowest distinct revenue totals, ties kept."""
     fact, dim_product, _ = _gold(spark, folder)
@@ -196,7 +202,8 @@ def bronze_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.sources.tables import read_landing_files, read_landing_lines
 
     checked_path = f"{fresh_folder(spark, 'landed')}/checked"
-    validate_landed(read_landing_lines(spark, folder)).write.parquet(checked_path)
+    checked = validate_landed(read_landing_lines(spark, folder)).select("file_id", "rec_start", "reason")
+    checked.write.parquet(checked_path)
     return reject_reasons(spark.read.parquet(checked_path), read_landing_files(spark, folder))
 
 
@@ -231,7 +238,7 @@ def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.plans import refresh
 
     store = _new_store(spark)
-    refresh.silver_refresh(store, read_bronze(spark, folder, spread=True), True)
+    refresh.silver_refresh(store, read_bronze(spark, folder), True)
     return store.read(*refresh.SILVER)
 
 
@@ -240,7 +247,7 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.plans import refresh
 
     store = _new_store(spark)
-    report = refresh.gold_refresh(store, cleaning.silver_classify(read_bronze(spark, folder, spread=True)), True)
+    report = refresh.gold_refresh(store, cleaning.silver_classify(read_bronze(spark, folder)), True)
     return refresh.row_count_table(spark, report.row_counts)
 
 
@@ -267,9 +274,9 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def _raw_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.schemas import RAW_LINE
-    from tillroll.streaming.jobs import stream_table
+    from tillroll.streaming.jobs import stream_stored_table
 
-    return stream_table(spark, folder, "invoice_lines.parquet", RAW_LINE)
+    return stream_stored_table(spark, folder, "invoice_lines", RAW_LINE)
 
 
 def _stream_folder(spark: SparkSession, name: str) -> str:
@@ -351,9 +358,9 @@ def bronze_ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.streaming import jobs
 
     root = _stream_folder(spark, "bronze")
-    files = jobs.stream_table(spark, folder, "landing_files.parquet", LANDING_FILE)
+    files = jobs.stream_stored_table(spark, folder, "landing_files", LANDING_FILE)
     jobs.run_until_caught_up(
-        jobs.start_incremental_bronze(files, read_landing_lines(spark, folder), f"{root}/out", f"{root}/checkpoint")
+        jobs.start_incremental_bronze(files, lambda: read_landing_lines(spark, folder), f"{root}/out", f"{root}/checkpoint")
     )
     return jobs.read_incremental_bronze(spark, f"{root}/out")
 
@@ -363,7 +370,11 @@ def report_suite(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.plans.refresh import row_count_table
     from tillroll.plans.report_suite import run_report_suite
 
-    fact, dim_product, dim_customer = _gold(spark, folder)
+    from tillroll.session import materialize
+
+    silver = materialize(_silver(spark, folder), "silver")  # the raw lines are cleaned once for all reports
+    gold = star.fact_sales(silver), star.dim_product(silver), star.dim_customer(silver)
+    fact, dim_product, dim_customer = (materialize(table, "gold") for table in gold)
     counts, _ = run_report_suite(_new_store(spark), fact, dim_product, dim_customer)
     return row_count_table(spark, counts)
 

@@ -22,6 +22,7 @@ Each ``start_*`` function returns the running :class:`StreamingQuery`;
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,11 @@ def stream_table(
     return reader.parquet(directory)
 
 
+def stream_stored_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """Stream a table stored in ``folder`` as one Parquet file or as a folder of part files."""
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for a query started with an ``availableNow`` trigger; raise its error if it failed."""
     query.awaitTermination()
@@ -91,14 +97,28 @@ def start_fact_stream(
 # Running totals.
 
 
+def _publish_newest(store: TableStore, key: tuple[str, str]) -> Callable[[DataFrame], None]:
+    """Publish each result of a run, removing those before the last two: a reader may still hold the older one."""
+    written: list[str] = []
+
+    def publish(result: DataFrame) -> None:
+        written.append(store.stage(*key, result))
+        store.publish({key: written[-1]})
+        while len(written) > 2:
+            remove_folder(store.spark, written.pop(0))
+
+    return publish
+
+
 def start_monthly_revenue_stream(
     lines: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Keep revenue per invoice year and month current, late lines counted in their own month."""
     totals = reports.revenue_by_month(star.fact_sales(_silver_rows(lines)))
+    newest = _publish_newest(store, MONTHLY_REVENUE)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.publish({MONTHLY_REVENUE: store.stage(*MONTHLY_REVENUE, batch)})
+        newest(batch)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -133,6 +153,7 @@ def start_quality_audit_stream(
     day = _job_as_of(spark, f"{checkpoint}_as_of", as_of)
     a: Column = F.lit(day)
     hits = [F.sum(F.when(p.predicate(a), 1).otherwise(0)).cast("bigint").alias(p.name) for p in quality.ROW_PROBES]
+    newest = _publish_newest(store, PROBE_COUNTS)
     per_country = quality.with_parsed_date(lines).groupBy("country").agg(*hits)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -140,7 +161,7 @@ def start_quality_audit_stream(
             *[F.coalesce(F.sum(p.name), F.lit(0)).cast("bigint").alias(p.name) for p in quality.ROW_PROBES],
             F.count(F.lit(1)).cast("bigint").alias("dq_country_values"),
         )
-        store.publish({PROBE_COUNTS: store.stage(*PROBE_COUNTS, quality.audit_rows(totals))})
+        newest(quality.audit_rows(totals))
 
     writer = per_country.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -222,7 +243,7 @@ def start_dim_customer_upsert(
 
     ``initial`` holds the dimension's rows from before the stream, if any.
     """
-    pairs = star.dim_customer(_silver_rows(lines))
+    pairs = star.customer_pairs(_silver_rows(lines))
     keys = ["customer_id", "country"]
     return _start_dimension_upsert(pairs, keys, target, checkpoint, available_now, processing_time, initial)
 
@@ -239,7 +260,7 @@ def start_dim_product_upsert(
 
     ``initial`` holds the dimension's rows from before the stream, if any.
     """
-    pairs = star.dim_product(_silver_rows(lines))
+    pairs = star.product_pairs(_silver_rows(lines))
     keys = ["stock_code", "description"]
     return _start_dimension_upsert(pairs, keys, target, checkpoint, available_now, processing_time, initial)
 
@@ -254,7 +275,7 @@ def read_dimension(spark: SparkSession, target: str, keys: list[str]) -> DataFra
 
 def start_incremental_bronze(
     landed_files: DataFrame,
-    landing_lines: DataFrame,
+    landing_lines: Callable[[], DataFrame],
     target: str,
     checkpoint: str,
     available_now: bool = True,
@@ -262,8 +283,10 @@ def start_incremental_bronze(
 ) -> StreamingQuery:
     """Load each newly landed file into bronze once, as the bronze ingest would.
 
-    ``landed_files`` is a stream of ``landing_files`` rows; their lines are
-    read from ``landing_lines``. Per batch, under ``target``: ``bronze`` gets
+    ``landed_files`` is a stream of ``landing_files`` rows; ``landing_lines``
+    opens the table of their lines anew for each batch, so that lines which
+    arrive while the job runs are seen. A file whose lines aren't there yet is
+    put under ``waiting`` and tried again with each later batch. Per batch, under ``target``: ``bronze`` gets
     the records of the accepted files, ``rejects`` the rejected files with
     their first invalid line, and ``done`` every file handled, which also
     keeps a file from loading twice if its row is delivered again. The
@@ -275,10 +298,19 @@ def start_incremental_bronze(
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         files = batch.select("file_id", "file_name", "landed_at").dropDuplicates(["file_id"])
+        waiting = _read_stored(spark, f"{target}/waiting")
+        if waiting is not None:
+            earlier = waiting.where(F.col("batch_id") != batch_id).select(*files.columns)
+            files = files.unionByName(earlier).dropDuplicates(["file_id"])
         done = _read_stored(spark, f"{target}/done")
         if done is not None:
             files = files.join(done.where(F.col("batch_id") != batch_id).select("file_id"), "file_id", "left_anti")
-        lines = landing_lines.join(files.select("file_id"), "file_id", "left_semi")
+        ends = files.agg(F.min("file_id"), F.max("file_id")).first()
+        lines = landing_lines().where(F.col("file_id").between(*ends))  # lets Parquet skip what other batches loaded
+        lines = lines.join(files.select("file_id"), "file_id", "left_semi")
+        arrived = lines.select("file_id").distinct()
+        files.join(arrived, "file_id", "left_anti").write.mode("overwrite").parquet(_batch_folder(f"{target}/waiting", batch_id))
+        files = files.join(arrived, "file_id", "left_semi")
         checked_at = _batch_folder(f"{target}/_checked", batch_id)
         validate_landed(lines).write.mode("overwrite").parquet(checked_at)
         checked = spark.read.parquet(checked_at)
