@@ -7,6 +7,8 @@ trimmed codes. A NULL raw value gives a NULL flag, which later keeps the line
 out of the sales fact.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +56,12 @@ def silver_clean(bronze: DataFrame, strict_dates: bool = True) -> DataFrame:
     return bronze.select(*_clean_columns(strict_dates))
 
 
-def silver_classify(bronze: DataFrame, strict_dates: bool = True) -> DataFrame:
-    """The cleaned columns plus the cancellation, return and non-product flags."""
-    return bronze.select(*_clean_columns(strict_dates), *_flag_columns())
+def silver_classify(bronze: DataFrame, strict_dates: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """The cleaned columns plus the cancellation, return and non-product flags.
+
+    ``keep`` names further columns to carry along unchanged.
+    """
+    return bronze.select(*keep, *_clean_columns(strict_dates), *_flag_columns())
 
 
 def _duck_clean_select() -> str:

@@ -6,40 +6,45 @@ and a stock code spelled three ways has three. Reports join on those keys
 as they are, which counts a sale once per matching pair.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import SILVER_CLASSIFY_SQL
 
 
-def fact_sales(silver: DataFrame) -> DataFrame:
-    """Valid priced product sale lines with their date and gross revenue.
+def is_sale() -> Column:
+    """Whether a silver line is a sale: neither cancelled, returned nor a non-product charge, and priced.
 
-    A line is kept when it is not cancelled, not a return and not a
-    non-product charge (a NULL flag drops it) and it has a positive price.
-    Revenue is ``unit_price * quantity`` as ``decimal(12,2)``; a value that
-    does not fit fails the query (ANSI mode). Cancellations and returns are
-    dropped, not netted, so revenue is gross.
+    A NULL flag makes it NULL or false.
     """
-    keep = (
-        ~F.col("is_cancelled") & ~F.col("is_return") & ~F.col("is_non_product") & F.col("unitprice").isNotNull()
-    )
+    return ~F.col("is_cancelled") & ~F.col("is_return") & ~F.col("is_non_product") & F.col("unitprice").isNotNull()
+
+
+def gross_revenue() -> Column:
+    """``unitprice * quantity`` as ``decimal(12,2)``; a value that does not fit fails the query."""
     revenue = (F.col("unitprice") * F.col("quantity")).cast("decimal(12,2)")
     # With ANSI mode the cast itself fails on overflow; without it the cast
     # gives NULL, which is turned into the same failure here.
-    revenue = F.when(
+    return F.when(
         revenue.isNull(),
         F.raise_error(F.concat(F.lit("revenue out of range for decimal(12,2): "), F.col("unitprice").cast("string"),
                                F.lit(" x "), F.col("quantity").cast("string"))),
     ).otherwise(revenue)
-    return silver.where(keep).select(
+
+
+def fact_sales(silver: DataFrame) -> DataFrame:
+    """Valid priced product sale lines with their date and gross revenue.
+
+    Cancellations and returns are dropped, not netted, so revenue is gross.
+    """
+    return silver.where(is_sale()).select(
         F.col("invoiceno").alias("invoice_number"),
         F.col("stockcode").alias("stock_code"),
         F.col("customerid").alias("customer_id"),
         F.col("invoicedate").cast("date").alias("invoice_date"),
         F.col("quantity"),
         F.col("unitprice").alias("unit_price"),
-        revenue.alias("revenue"),
+        gross_revenue().alias("revenue"),
     )
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, quality, reports, star
+from tillroll.operators import cleaning, purchases, quality, reports, star
 from tillroll.sources.tables import read_bronze, read_invoice_lines
 
 
@@ -134,6 +134,29 @@ def top_countries_by_revenue(spark: SparkSession, folder: str, n: int = 5) -> Da
     return reports.top_countries_by_revenue(fact, dim_customer, n)
 
 
+# Customers' purchases.
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first month buy again in later months, and for how much."""
+    return purchases.customer_cohorts(gold_fact_sales(spark, folder))
+
+
+def product_association_rules(spark: SparkSession, folder: str, min_support: float = 0.02) -> DataFrame:
+    """Products that are bought together, with support, confidence and lift."""
+    return purchases.product_association_rules(gold_fact_sales(spark, folder), min_support)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str, month: dt.date = dt.date(2011, 12, 1)) -> DataFrame:
+    """Units of each product forecast for a month from earlier sales, next to those really sold."""
+    return purchases.forecast_demand(gold_fact_sales(spark, folder), month)
+
+
+def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned and cancelled units with the sales they reverse, and those that no sale explains."""
+    return purchases.match_returns(_silver(spark, folder))
+
+
 # Data-quality probes.
 
 
@@ -212,6 +235,15 @@ def bronze_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _landed(spark, folder).rejects
 
 
+def landed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed file: accepted or not, its records, sales and revenue, and the earlier file it repeats."""
+    from tillroll.operators import file_audit
+    from tillroll.sources.tables import read_landing_files, read_landing_lines
+
+    lines, files = read_landing_lines(spark, folder), read_landing_files(spark, folder)
+    return file_audit.landed_file_audit(lines, files, _landed(spark, folder))
+
+
 # Load jobs. Each run stores its tables in a fresh folder under the session's
 # spark.checkpoint.dir and returns what it stored.
 
