@@ -283,3 +283,19 @@ def _landed_file(draw):
 def test_random_files_match_brute_force(spark, files):
     lines, names = _rows_for({fid: content for fid, content in enumerate(files, start=1)})
     _check_against_brute_force(spark, lines, names)
+
+
+@pytest.mark.parametrize("job", ["bronze_refresh", "bronze_reject_reasons", "bronze_ingest_incremental"])
+def test_stored_loads_leave_no_block_tables(spark, data_root, job):
+    from pathlib import Path
+
+    from tillroll import runs
+    from tillroll.session import shared_folder
+
+    def block_tables():
+        root = Path(shared_folder(spark).removeprefix("file:")) / "tillroll"
+        return {*root.glob("csv-blocks/*"), *root.glob("streams/bronze/*/out/_blocks/*")}
+
+    before = block_tables()
+    assert getattr(runs, job)(spark, f"{data_root}/sf0.001").count() >= 0
+    assert block_tables() == before

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators import cleaning, star
 from tillroll.plans.store import TableStore, enforce_widths
+from tillroll.session import fresh_folder, remove_folder
 from tillroll.sources.landed_csv import accepted_rows, first_bad_lines, validate_landed
 
 log = logging.getLogger(__name__)
@@ -93,10 +94,11 @@ def bronze_refresh(
     """
     report = LoadReport("bronze_refresh")
     clock = _Clock(report)
-    checked_at = None
+    checked_at = blocks_at = None
     try:
         begun = time.perf_counter()
-        checked_at = store.scratch(validate_landed(landing_lines))
+        blocks_at = fresh_folder(store.spark, "csv-blocks")
+        checked_at = store.scratch(validate_landed(landing_lines, blocks_at))
         checked = store.spark.read.parquet(checked_at)
         rejects_at = store.stage(*BRONZE_REJECTS, first_bad_lines(checked, landing_files))
         rejects = store.spark.read.parquet(rejects_at)
@@ -114,6 +116,8 @@ def bronze_refresh(
     finally:
         if checked_at is not None:
             store.discard(checked_at)
+        if blocks_at is not None:
+            remove_folder(store.spark, blocks_at)
         clock.done()
     return report
 

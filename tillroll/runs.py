@@ -220,13 +220,15 @@ def bronze_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     The checked records are written first: a filter on the rule column of the
     lazy plan would be pushed into the parse and repeat its expressions.
     """
-    from tillroll.session import fresh_folder
+    from tillroll.session import fresh_folder, remove_folder
     from tillroll.sources.landed_csv import reject_reasons, validate_landed
     from tillroll.sources.tables import read_landing_files, read_landing_lines
 
     checked_path = f"{fresh_folder(spark, 'landed')}/checked"
-    checked = validate_landed(read_landing_lines(spark, folder)).select("file_id", "rec_start", "reason")
+    blocks_at = fresh_folder(spark, "csv-blocks")
+    checked = validate_landed(read_landing_lines(spark, folder), blocks_at).select("file_id", "rec_start", "reason")
     checked.write.parquet(checked_path)
+    remove_folder(spark, blocks_at)
     return reject_reasons(spark.read.parquet(checked_path), read_landing_files(spark, folder))
 
 

@@ -312,7 +312,9 @@ def start_incremental_bronze(
         files.join(arrived, "file_id", "left_anti").write.mode("overwrite").parquet(_batch_folder(f"{target}/waiting", batch_id))
         files = files.join(arrived, "file_id", "left_semi")
         checked_at = _batch_folder(f"{target}/_checked", batch_id)
-        validate_landed(lines).write.mode("overwrite").parquet(checked_at)
+        blocks_at = _batch_folder(f"{target}/_blocks", batch_id)
+        validate_landed(lines, blocks_at).write.mode("overwrite").parquet(checked_at)
+        remove_folder(spark, blocks_at)
         checked = spark.read.parquet(checked_at)
         rejects_at = _batch_folder(f"{target}/rejects", batch_id)
         first_bad_lines(checked, files).write.mode("overwrite").parquet(rejects_at)
