@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -31,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _split = regex.compile(SPLIT).findall
 _cut_carefully = re.compile(r"(?<=\S) ").split
 _SPACE_AFTER_SPACE = [c + " " for c in map(chr, range(0x3001)) if c.isspace()]
-_REMEMBERED = 400_000  # merged pieces that a worker keeps; the rest are merged again
+_REMEMBERED = 1_000_000  # runs whose ids a worker keeps
 
 
 def _cut(text: str) -> list[str]:
@@ -41,6 +42,10 @@ def _cut(text: str) -> list[str]:
     return text.split(" ")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 class PerfectHash:
     """A minimal perfect hash: n keys to the slots 0 to n - 1, with the key's rank in its slot.
 
@@ -85,7 +90,7 @@ class ByteBPE:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.whole = PerfectHash(ranks)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # by the text that follows a space
         by_rank = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             by_rank[rank] = token
@@ -118,36 +123,42 @@ class ByteBPE:
             i = end[i]
         return parts
 
-    def _encode_run(self, run: str) -> tuple[int, ...]:
-        """The ids of text that starts where white space does or at the text's start."""
-        ids: list[int] = []
-        for piece in _split(run):
-            raw = piece.encode()
-            rank = self.whole.get(raw)
-            if rank >= 0:
-                ids.append(rank)
+    def _encode_piece(self, piece: str) -> bytes:
+        raw = piece.encode()
+        rank = self.whole.get(raw)
+        return _packed([rank] if rank >= 0 else self.merge(raw))
+
+    def _encode_run(self, run: str) -> bytes:
+        """The ids of text that follows a space, with that space."""
+        known = self.known
+        if len(known) >= _REMEMBERED:
+            known.clear()
+        coded = []
+        for piece in _split(" " + run):
+            if piece[0] == " " and len(piece) < len(run) + 1:  # such as the word before a comma
+                ids = known.get(piece[1:])
+                if ids is None:
+                    ids = known[piece[1:]] = self._encode_piece(piece)
             else:
-                ids += self.merge(raw)
-        return tuple(ids)
+                ids = self._encode_piece(piece)
+            coded.append(ids)
+        known[run] = ids = b"".join(coded)
+        return ids
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text, found run by run.
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian 32-bit numbers, found run by run.
 
         No pre-token continues across the start of white space, so the text can be
         cut at each space that follows another character, and the ids of a run
         looked up if the worker has met it before.
         """
         first, *runs = _cut(text)
-        ids = list(self._encode_run(first))
-        known = self.known
-        for run in runs:
-            found = known.get(run)
-            if found is None:
-                if len(known) >= _REMEMBERED:
-                    known.clear()
-                found = known[run] = self._encode_run(" " + run)
-            ids += found
-        return ids
+        coded = list(map(self.known.get, runs))
+        if None in coded:
+            for i, run in enumerate(runs):
+                if coded[i] is None:
+                    coded[i] = self.known.get(run) or self._encode_run(run)
+        return b"".join([*map(self._encode_piece, _split(first)), *coded])
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids in a row, and the length of each id's part."""
@@ -169,8 +180,7 @@ def encode(df: DataFrame, coder: ByteBPE, text: str = "text", keep: list[str] |
 
     def compute(texts: list[bytes]) -> list:
         ids = [shared.value.encode(t.decode("utf-8", "replace")) for t in texts]
-        flat = np.fromiter((i for x in ids for i in x), dtype=np.int32, count=sum(map(len, ids)))
-        return [ragged(flat, np.array([len(x) for x in ids]), pa.int32())]
+        return [ragged(np.frombuffer(b"".join(ids), dtype="<i4"), np.array([len(x) // 4 for x in ids]), pa.int32())]
 
     return add_columns(df, text, [StructField("token_ids", ArrayType(IntegerType()))], compute, keep)
 

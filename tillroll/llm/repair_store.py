@@ -9,13 +9,17 @@ range of ids can be decoded from its shard alone.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,52 +32,79 @@ SHARD_IDS = 1 << 20  # ids after which a shard is closed at the next document's
 FREQUENT = 8  # a pair is replaced if it occurs so often in its shard
 WORTH = 0.02  # another pass is made if the last one saved this share of the symbols
 REMEMBERED = 1_000_000  # words whose ids a worker keeps
-JOINED = 500  # words that are encoded as one text
 _TABLE_BITS = 20
 
+# Printable ASCII and the letters next to it, which are alike in all Unicode normal forms that compose.
+_PLAIN = re.compile(r"[!-~\u00c0-\u00ff]*").fullmatch
+# Byte-level tokenizers write each byte as a letter: itself if it prints, else the next one from U+0100.
+_PRINTING = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTING)}
+
 SCHEMA = "part int, shard int, keys array<long>, lengths array<int>, alphabet int, rules binary, expansions binary, symbols binary"
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _split_pattern(tokenizer: dict) -> regex.Pattern | None:
+    """The split pattern of a tokenizer that composes, lower-cases, splits and merges bytes; None for any other kind."""
+    normal = [n["type"] for n in (tokenizer["normalizer"] or {}).get("normalizers", [])]
+    split, *rest = (tokenizer["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    keeps_matches = split.get("type") == "Split" and split["behavior"] == "Removed" and split["invert"]
+    byte_level = [(r["type"], r.get("add_prefix_space"), r.get("use_regex")) for r in rest] == [("ByteLevel", False, False)]
+    if normal == ["NFC", "Replace", "Lowercase"] and keeps_matches and byte_level and tokenizer["model"]["type"] == "BPE":
+        return regex.compile(split["pattern"]["Regex"]) if "Regex" in split["pattern"] else None
+    return None
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words across white space, each distinct word once."""
+    """Encodes texts with a tokenizer that never joins words across white space, each distinct word once.
+
+    Most words hold only ``_PLAIN`` characters. If the tokenizer lower-cases, splits by
+    one pattern and merges bytes, these are split here by its pattern, and each
+    distinct piece goes straight to its merges. All other words go through the
+    whole tokenizer.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.alphabet = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.special = {t.content.encode(): i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.pattern = _split_pattern(json.loads(self.tokenizer.to_str()))
         self.known: dict[bytes, bytes] = {}
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word. Many words are encoded as one text, with a special token between them."""
-        if not self.special:
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-            return [np.array(c.ids, dtype="<u4").tobytes() for c in coded]
-        between, mark = next(iter(self.special.items()))
-        joined = [between.join([*words[i : i + JOINED], b""]).decode("utf-8", "replace") for i in range(0, len(words), JOINED)]
-        ids = np.concatenate([np.array(c.ids, dtype="<u4") for c in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
-        ends, raw = np.flatnonzero(ids == mark).tolist(), ids.tobytes()
-        return [raw[4 * b : 4 * e] for b, e in zip([0, *(e + 1 for e in ends)], ends)]
+        self.pieces: dict[str, bytes] = {}
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if self.pattern is None or not _PLAIN(text) or any(s in word for s in self.special):
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        coded = []
+        for piece in self.pattern.findall(text.lower()):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                merged = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_LETTERS))
+                ids = self.pieces[piece] = _packed([t.id for t in merged])
+            coded.append(ids)
+        return b"".join(coded)
 
     def encode(self, texts: list[bytes], end: int) -> list[bytes]:
         """For each text its ids and then ``end``, as little-endian 32-bit numbers."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        split = [t.split() for t in texts]
-        coded = [list(map(self.known.get, words)) for words in split]
-        missing = [[i for i, c in enumerate(ids) if c is None] if None in ids else [] for ids in coded]
-        new = {words[i] for words, at in zip(split, missing) for i in at}
-        plain = [w for w in new if not any(s in w for s in self.special)]
-        if plain:
-            self.known.update(zip(plain, self._encode_words(plain)))
-        for word in new.difference(plain):  # text that looks like a special token
-            self.known[word] = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, dtype="<u4").tobytes()
-        last = np.array([end], dtype="<u4").tobytes()
-        for words, ids, at in zip(split, coded, missing):
-            for i in at:
-                ids[i] = self.known[words[i]]
+        known, last, coded = self.known, _packed([end]), []
+        for text in texts:
+            if len(known) > REMEMBERED:
+                known.clear()
+                self.pieces.clear()
+            words = text.split()
+            ids = list(map(known.get, words))
+            if None in ids:
+                for i, word in enumerate(words):
+                    if ids[i] is None:
+                        ids[i] = known.get(word) or known.setdefault(word, self._encode_word(word))
             ids.append(last)
-        return [b"".join(ids) for ids in coded]
+            coded.append(b"".join(ids))
+        return coded
 
 
 @dataclass(frozen=True)
