@@ -70,21 +70,22 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.alphabet = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
         self.pattern = _split_pattern(json.loads(self.tokenizer.to_str()))
         self.known: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if self.pattern is None or not _PLAIN(text) or any(s in word for s in self.special):
+        if self.pattern is None or not _PLAIN(text) or self.special.search(text):
             return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         coded = []
         for piece in self.pattern.findall(text.lower()):
             ids = self.pieces.get(piece)
             if ids is None:
-                merged = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_LETTERS))
-                ids = self.pieces[piece] = _packed([t.id for t in merged])
+                letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = self.pieces[piece] = _packed([t.id for t in self.tokenizer.model.tokenize(letters)])
             coded.append(ids)
         return b"".join(coded)
 
