@@ -45,6 +45,20 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+class Remembered(dict):
+    """What ``compute`` gives for each key asked for; emptied when it holds ``most`` keys."""
+
+    def __init__(self, compute: Callable, most: int) -> None:
+        super().__init__()
+        self.compute, self.most = compute, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        value = self[key] = self.compute(key)
+        return value
+
+
 def ragged(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     """One list per entry of ``lengths``, cut from the flat ``values``."""
     offsets = np.zeros(len(lengths) + 1, dtype=np.int32)

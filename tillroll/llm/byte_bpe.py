@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from tillroll.llm.batches import add_columns, ragged, read_documents, slices
+from tillroll.llm.batches import Remembered, add_columns, ragged, read_documents, slices
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,7 +90,7 @@ class ByteBPE:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.whole = PerfectHash(ranks)
-        self.known: dict[str, bytes] = {}  # by the text that follows a space
+        self.known = Remembered(self._encode_run, _REMEMBERED)  # by the text that follows a space
         by_rank = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             by_rank[rank] = token
@@ -130,20 +130,9 @@ class ByteBPE:
 
     def _encode_run(self, run: str) -> bytes:
         """The ids of text that follows a space, with that space."""
-        known = self.known
-        if len(known) >= _REMEMBERED:
-            known.clear()
-        coded = []
-        for piece in _split(" " + run):
-            if piece[0] == " " and len(piece) < len(run) + 1:  # such as the word before a comma
-                ids = known.get(piece[1:])
-                if ids is None:
-                    ids = known[piece[1:]] = self._encode_piece(piece)
-            else:
-                ids = self._encode_piece(piece)
-            coded.append(ids)
-        known[run] = ids = b"".join(coded)
-        return ids
+        # a piece that is only part of the run, such as the word before a comma, may be known from elsewhere
+        shorter = lambda piece: piece[0] == " " and len(piece) <= len(run)
+        return b"".join([self.known[p[1:]] if shorter(p) else self._encode_piece(p) for p in _split(" " + run)])
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit numbers, found run by run.
@@ -153,12 +142,7 @@ class ByteBPE:
         looked up if the worker has met it before.
         """
         first, *runs = _cut(text)
-        coded = list(map(self.known.get, runs))
-        if None in coded:
-            for i, run in enumerate(runs):
-                if coded[i] is None:
-                    coded[i] = self.known.get(run) or self._encode_run(run)
-        return b"".join([*map(self._encode_piece, _split(first)), *coded])
+        return b"".join([*map(self._encode_piece, _split(first)), *map(self.known.__getitem__, runs)])
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids in a row, and the length of each id's part."""

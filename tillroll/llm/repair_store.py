@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.batches import read_documents, slices, texts_of
+from tillroll.llm.batches import Remembered, read_documents, slices, texts_of
 from tillroll.session import fresh_folder
 
 SHARD_IDS = 1 << 20  # ids after which a shard is closed at the next document's end
@@ -73,39 +73,24 @@ class WordEncoder:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
         self.pattern = _split_pattern(json.loads(self.tokenizer.to_str()))
-        self.known: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.known = Remembered(self._encode_word, REMEMBERED)
+        self.pieces = Remembered(self._encode_piece, REMEMBERED)
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if self.pattern is None or not _PLAIN(text) or self.special.search(text):
             return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        coded = []
-        for piece in self.pattern.findall(text.lower()):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids = self.pieces[piece] = _packed([t.id for t in self.tokenizer.model.tokenize(letters)])
-            coded.append(ids)
-        return b"".join(coded)
+        return b"".join([self.pieces[piece] for piece in self.pattern.findall(text.lower())])
+
+    def _encode_piece(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return _packed([t.id for t in self.tokenizer.model.tokenize(letters)])
 
     def encode(self, texts: list[bytes], end: int) -> list[bytes]:
         """For each text its ids and then ``end``, as little-endian 32-bit numbers."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
-        known, last, coded = self.known, _packed([end]), []
-        for text in texts:
-            if len(known) > REMEMBERED:
-                known.clear()
-                self.pieces.clear()
-            words = text.split()
-            ids = list(map(known.get, words))
-            if None in ids:
-                for i, word in enumerate(words):
-                    if ids[i] is None:
-                        ids[i] = known.get(word) or known.setdefault(word, self._encode_word(word))
-            ids.append(last)
-            coded.append(b"".join(ids))
-        return coded
+        last = _packed([end])
+        return [b"".join(map(self.known.__getitem__, text.split())) + last for text in texts]
 
 
 @dataclass(frozen=True)
@@ -140,9 +125,11 @@ def compress(ids: np.ndarray, alphabet: int) -> Grammar:
         run = np.concatenate([[True], np.diff(at) > 1])
         first = np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - first) % 2 == 0]
-        used, new = np.unique(rule[at], return_inverse=True)
+        used = np.flatnonzero(np.bincount(rule[at], minlength=len(frequent)))
+        new = np.zeros(len(frequent), dtype=np.int64)
+        new[used] = np.arange(len(used))
         before = len(symbols)
-        symbols[at] = (len(lengths) + new).astype(np.uint64)
+        symbols[at] = (len(lengths) + new[rule[at]]).astype(np.uint64)
         symbols = np.delete(symbols, at + 1)
         left, right = frequent[used] >> np.uint64(32), frequent[used] & np.uint64(0xFFFFFFFF)
         rules.append(np.stack([left, right], axis=1))
