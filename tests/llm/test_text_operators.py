@@ -45,15 +45,35 @@ def test_scores_of_single_tokens_are_exact_and_context_helps(odd, odd_rows, empt
     assert lm_scoring.score_texts(empty.withColumn("train", F.lit(True)), "train").count() == 0
 
 
-def test_trie_probabilities_of_a_context_sum_to_one(spark):
-    texts = spark.createDataFrame([("a b a c a b",), ("b a b c",), ("c a b",)] * 20, "text string")
-    vocabulary = lm_scoring.read_vocabulary(lm_scoring.count_words(texts))
-    trie = lm_scoring.grow_trie(lm_scoring.number_tokens(texts, vocabulary), vocabulary)
-    unigrams = np.append(vocabulary.unigrams, 0.0)
-    context = [vocabulary.numbers[b"a"], vocabulary.numbers[b"b"]]
-    known = [trie.score(np.array([*context, w]), unigrams)[-1] for w in vocabulary.numbers.values()]
-    assert 0.9 < sum(10**x for x in known) <= 1.01
-    assert len(trie.levels) == 2
+@pytest.mark.parametrize("share", [1e-6, 0.05])
+def test_scores_equal_a_plain_model_of_all_ngrams(spark, monkeypatch, share):
+    """With the greater share most words have no number; with small shards n-grams are spread over many."""
+    monkeypatch.setattr(lm_scoring, "WORD_SHARE", share)
+    monkeypatch.setattr(lm_scoring, "SHARD_TOKENS", 100_000)
+    train = ["a b a c a b", "b a b c", "c a b"] * 20 + ["rare pair of words"] * 2 + ["x y " * 150_000]
+    asked = ["a b", "a b a", "a b b", "a b c", "a b new", "a rare pair of cards", ""]
+    texts = spark.createDataFrame([(i, t, i < len(train)) for i, t in enumerate(train + asked)], "doc_id bigint, text string, train boolean")
+    follow = {}
+    for t in train:
+        tokens = [*t.split(), "\n"]
+        for i, w in enumerate(tokens):
+            for n in range(min(i, 2) + 1):
+                follow.setdefault(tuple(tokens[i - n : i]), Counter())[w] += 1
+    total, distinct = sum(follow[()].values()), len(follow[()])
+
+    def probability(context, w):
+        if not context:
+            return (follow[()][w] + 0.1) / (total + 0.1 * (distinct + 1))
+        shorter, seen = probability(context[1:], w), follow.get(context)
+        return shorter if seen is None else (max(seen[w] - 0.5, 0) + 0.5 * len([x for x in seen.values() if x]) * shorter) / sum(seen.values())
+
+    for context in (("a", "b"), ("rare", "pair"), ("b",)):
+        assert abs(sum(probability(context, w) for w in [*follow[()], "new"]) - 1) < 1e-9
+    got = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(texts, "train").collect()}
+    for i, t in enumerate(asked, len(train)):
+        tokens = [*t.split(), "\n"]
+        want = sum(math.log10(probability(tuple(tokens[max(0, k - 2) : k]), w)) for k, w in enumerate(tokens))
+        assert abs(got[i] - want) < 1e-4, t
 
 
 def test_near_duplicates_equal_all_pairs(odd, odd_rows, empty):

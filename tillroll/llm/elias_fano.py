@@ -75,8 +75,9 @@ class EliasFano:
         low = (values & ((1 << self.low_bits) - 1)).astype(np.uint64)
         open_ = np.flatnonzero(at < end)
         while len(open_):
-            below = self._low(at[open_]) < low[open_]
-            open_ = open_[below]
-            at[open_] += 1
+            middle = (at[open_] + end[open_]) >> 1
+            below = self._low(middle) < low[open_]
+            at[open_[below]] = middle[below] + 1
+            end[open_[~below]] = middle[~below]
             open_ = open_[at[open_] < end[open_]]
         return np.where(past, self.size, np.minimum(at, self.size))

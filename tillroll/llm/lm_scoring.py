@@ -1,144 +1,148 @@
-"""Score texts with an n-gram language model held in an Elias-Fano trie.
+"""Score texts with an n-gram language model held in Elias-Fano tries.
 
-Every training token is counted. Words that make up at least ``WORD_SHARE`` of the
-tokens get numbers, and n-grams of at least ``NGRAM_SHARE`` of them enter the trie;
-there can be no more than 1 / share of either, so both can be broadcast whatever
-the size of the corpus. The counts of all other words stay in a table that is
-joined to their occurrences. Probabilities are smoothed by absolute discounting
-and back off to shorter contexts; each level keeps them as one byte, an index
-into 256 values.
+The model has every n-gram of the training texts. It is split by the hash of the
+context (all words but the last) into shards of about ``SHARD_TOKENS`` tokens, so
+each worker holds one shard at a time, however large the corpus. Texts are grouped
+into blocks. A block sends its distinct n-grams to their shards, with how often they
+occur in its training texts; a shard builds its tries from these counts, looks the
+n-grams up and sends one byte for each back to the block.
 
-A level of the trie has rising pointers from each context to its children, and the
+Words that make up at least ``WORD_SHARE`` of the tokens get numbers, at most
+1 / share of them; within n-grams all others go by a hash. Probabilities are
+smoothed by interpolated absolute discounting, so those of all words after a context
+sum to one.
+
+A level of a trie has rising pointers from each context to its children, and the
 children's word numbers made rising by adding what precedes their context, both in
 Elias-Fano code. A child is found by searching for the successor of its word
-relative to its context. Workers map the levels from a file.
+relative to its context.
 """
 
 from __future__ import annotations
 
-import mmap
-import tempfile
+import hashlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import id_remainder, ragged, read_documents, slices, texts_of
+from tillroll.llm.batches import id_remainder, read_documents, slices, texts_of
 from tillroll.llm.elias_fano import EliasFano
-from tillroll.session import materialize
+from tillroll.session import fresh_folder, materialize, remove_folder
 
 ORDER = 3
 WORD_SHARE = 1e-6
-NGRAM_SHARE = 5e-6
 DISCOUNT = 0.5
+BLOCK_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 20
 END = b"\n"  # stands for the end of a text; no word holds a line feed
 _COUNTED_AT_ONCE = 500_000
 
 
+def pack(arrays: list[np.ndarray]) -> bytes:
+    """Arrays of numbers, compressed; bytes of equal weight stand together, as they resemble each other."""
+    head = " ".join(f"{a.dtype.str}:{len(a)}" for a in arrays).encode()
+    raw = b"".join([head, b"\n", *(a.view(np.uint8).reshape(-1, a.itemsize).T.tobytes() for a in arrays)])
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> list[np.ndarray]:
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    at, arrays = raw.index(b"\n") + 1, []
+    for kind, n in (x.split(":") for x in raw[: at - 1].decode().split()):
+        width = np.dtype(kind).itemsize
+        planes = np.frombuffer(raw, np.uint8, int(n) * width, at).reshape(width, -1)
+        arrays.append(np.ascontiguousarray(planes.T).reshape(-1).view(kind))
+        at += int(n) * width
+    return arrays
+
+
+def _joined(words: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b" ".join(words), dtype=np.uint8)
+
+
+def _parted(joined: np.ndarray) -> list[bytes]:
+    return joined.tobytes().split(b" ") if len(joined) else []
+
+
 @dataclass
 class Level:
-    """The n-grams of one length. ``probability`` and ``backoff`` index 256 log10 values each."""
+    """The n-grams of one length, by the number of their context and their last word."""
 
     pointers: EliasFano
     words: EliasFano
-    probability: np.ndarray
-    probabilities: np.ndarray
-    backoff: np.ndarray
-    backoffs: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, contexts: int) -> Level:
+        """From sorted distinct ``context << 32 | word``, where there are so many contexts."""
+        of, words = keys >> 32, keys & 0xFFFFFFFF
+        pointers = np.searchsorted(of, np.arange(contexts + 1))
+        last = np.where(pointers[1:] > pointers[:-1], words[np.maximum(pointers[1:] - 1, 0)] + 1, 0)
+        return cls(EliasFano.of(pointers), EliasFano.of(words + 1 + (np.cumsum(last) - last)[of]))
 
     def children(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The n-gram that continues each context with the word, or -1."""
-        asked, where = np.unique(contexts << 32 | words, return_inverse=True)
-        contexts, words = asked >> 32, asked & 0xFFFFFFFF
-        begin, end = self.pointers.get(contexts), self.pointers.get(contexts + 1)
-        found = np.full(len(asked), -1)
-        some = np.flatnonzero(end > begin)
+        """The n-gram that continues each context with the word, or -1; so too for context -1."""
+        found = np.full(len(contexts), -1)
+        some = np.flatnonzero(contexts >= 0)
+        begin, end = self.pointers.get(contexts[some]), self.pointers.get(contexts[some] + 1)
+        full = end > begin
+        some, begin, end = some[full], begin[full], end[full]
         if len(some):
-            begin, end = begin[some], end[some]
             sought = words[some] + 1 + np.where(begin > 0, self.words.get(np.maximum(begin - 1, 0)), 0)
             at = self.words.successor(sought)
             inside = at < end
             inside[inside] = self.words.get(at[inside]) == sought[inside]
             found[some[inside]] = at[inside]
-        return found[where]
+        return found
+
 
+def _quantise(values: np.ndarray, absent: float) -> tuple[np.ndarray, np.ndarray]:
+    """One byte per value, and the mean of the values that share each byte; bins hold equally many values.
 
-def _quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One byte per value, and the mean of the values that share each byte; bins hold equally many values."""
-    edges = np.unique(np.quantile(values, np.linspace(0, 1, 257)[1:-1])) if len(values) else np.empty(0)
-    codes = np.searchsorted(edges, values, side="right")
+    Byte 0, which is also put last for index -1, stands for ``absent``.
+    """
+    edges = np.unique(np.quantile(values, np.linspace(0, 1, 256)[1:-1]))
+    codes = np.searchsorted(edges, values, side="right") + 1
     sums, counts = np.bincount(codes, values, 256), np.bincount(codes, minlength=256)
-    return codes.astype(np.uint8), sums / np.maximum(counts, 1)
+    means = sums / np.maximum(counts, 1)
+    means[0] = absent
+    return np.append(codes, 0).astype(np.uint8), means
 
 
-@dataclass
 class Trie:
-    """Level 1 is the ``roots`` most frequent words, whose back-off weights are in ``root_backoff``."""
-
-    roots: int
-    end: int  # the number of the end of a text
-    root_backoff: np.ndarray
-    levels: list[Level] = field(default_factory=list)
-
-    def walk(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each level from 2: every token's context (the n-gram before it) and its own n-gram, or -1."""
-        after_end = np.concatenate([[True], ids[:-1] == self.end])
-        nodes = np.where(ids < self.roots, ids, -1)
-        for level in self.levels:
-            contexts = np.where(after_end, -1, np.concatenate([[-1], nodes[:-1]]))
-            nodes = np.full(len(ids), -1)
-            known = np.flatnonzero((contexts >= 0) & (ids >= 0) & (ids < self.roots))
-            nodes[known] = level.children(contexts[known], ids[known])
-            yield contexts, nodes
-
-    def score(self, ids: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-        """The log10 probability of every token; of a token without a number only what its context adds."""
-        score = np.where(ids >= 0, unigrams[ids], 0.0)
-        backoff = self.root_backoff
-        for level, (contexts, nodes) in zip(self.levels, self.walk(ids)):
-            shorter = score + np.where(contexts >= 0, backoff[contexts], 0.0)
-            score = np.where(nodes >= 0, level.probabilities[level.probability[nodes]] if len(level.probability) else 0.0, shorter)
-            backoff = level.backoffs[level.backoff] if len(level.backoff) else np.zeros(1)
-        return score
-
-
-class MappedTrie:
-    """A trie whose arrays are sent as one block, which each worker puts in a file and maps."""
-
-    def __init__(self, trie: Trie) -> None:
-        self.plan, arrays, at = [], [], 0
-        for level in trie.levels:
-            sizes = [(e.size, e.low_bits) for e in (level.pointers, level.words)]
-            own = [*level.pointers.arrays, *level.words.arrays, level.probability, level.probabilities, level.backoff, level.backoffs]
-            places = []
-            for a in own:
-                places.append((at, len(a), a.dtype.str))
-                arrays.append(a.tobytes().ljust(-(-a.nbytes // 8) * 8, b"\0"))
-                at += len(arrays[-1])
-            self.plan.append((sizes, places))
-        self.block, self.top = b"".join(arrays), (trie.roots, trie.end, trie.root_backoff)
-        self.opened: Trie | None = None
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"opened": None}
-
-    def open(self) -> Trie:
-        if self.opened is None:
-            with tempfile.TemporaryFile() as file:  # it has no name and goes with the worker
-                file.write(self.block or b"\0")
-                file.flush()
-                mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-            self.block = b""
-            self.opened = Trie(*self.top)
-            for (pointers, words), places in self.plan:
-                a = [np.frombuffer(mapped, dtype=kind, count=n, offset=at) for at, n, kind in places]
-                self.opened.levels.append(Level(EliasFano(*pointers, a[:4]), EliasFano(*words, a[4:8]), *a[8:]))
-        return self.opened
+    """The n-grams of one length, with a level for each of their words but the first.
+
+    ``share`` and ``rest`` index 256 values each: an n-gram's discounted share of
+    its context, and what discounting leaves of a context for shorter ones.
+    """
+
+    def __init__(self, columns: list[np.ndarray], counts: np.ndarray, words: int) -> None:
+        """``columns`` has the first, second, ... word of each n-gram, all below ``words``; n-grams may repeat."""
+        self.levels, nodes, size = [], columns[0], words
+        for column in columns[1:]:
+            keys, found = np.unique(nodes << 32 | column, return_inverse=True)
+            self.levels.append(Level.of(keys, size))
+            above, nodes, size = size, found, len(keys)
+        counts, contexts = np.bincount(nodes, counts, size), keys >> 32
+        totals = np.bincount(contexts, counts, above)
+        self.share, self.shares = _quantise((counts - DISCOUNT) / totals[contexts], 0.0)
+        # a number that is no context leaves everything to the shorter ones
+        kinds = np.bincount(contexts, minlength=above)
+        self.rest, self.rests = _quantise(np.where(kinds > 0, DISCOUNT * kinds / np.maximum(totals, 1), 1.0), 1.0)
+
+    def find(self, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of each n-gram's share and of its context's rest."""
+        contexts = columns[0]
+        for level, column in zip(self.levels[:-1], columns[1:-1]):
+            contexts = level.children(contexts, column)
+        return self.share[self.levels[-1].children(contexts, columns[-1])], self.rest[contexts]
 
 
 @dataclass(frozen=True)
@@ -150,9 +154,8 @@ class Vocabulary:
     tokens: int
     distinct: int
 
-    @property
-    def unigrams(self) -> np.ndarray:
-        return np.log10((self.counts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
+    def probability(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))
 
 
 def count_words(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -185,99 +188,152 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary({bytes(words[i]): k for k, i in enumerate(order)}, n[order], tokens, distinct)
 
 
-def number_tokens(df: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Replace ``text`` by ``ids`` (-1 for words without a number) and by the distinct other words with their counts."""
+def number_tokens(df: DataFrame, vocabulary: Vocabulary, key: str, train: str, text: str) -> DataFrame:
+    """Blocks of rows: (block, keys, train, tokens). ``tokens`` packs the numbers of a block's words, the lengths of its texts and its other words.
+
+    The other words are numbered by their place, after those of the vocabulary.
+    """
     shared = df.sparkSession.sparkContext.broadcast(vocabulary.numbers)
-    kept = [c for c in df.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = shared.value
+        numbers, block = shared.value, TaskContext.get().partitionId() << 32
+        keys, trains, ids, others, size = [], [], [], {}, 0
+
+        def numbered() -> pa.RecordBatch:
+            tokens = pack([np.concatenate(ids), np.array([len(x) for x in ids]), _joined(list(others))])
+            listed = [pa.ListArray.from_arrays(pa.array([0, len(x)], type=pa.int32()), x) for x in (pa.concat_arrays(keys), pa.concat_arrays(trains))]
+            return pa.RecordBatch.from_arrays([pa.array([block]), *listed, pa.array([tokens], type=pa.binary())], names=["block", "keys", "train", "tokens"])
+
         for part in slices(batches, text):
-            ids, lengths, rare, times, distinct = [], [], [], [], []
+            if size >= BLOCK_TOKENS:
+                yield numbered()
+                block += 1
+                keys, trains, ids, others, size = [], [], [], {}, 0
             for t in texts_of(part, text):
                 words = t.lower().split()
                 words.append(END)
                 own = np.fromiter(map(numbers.get, words, repeat(-1)), dtype=np.int32, count=len(words))
-                others = Counter([words[i] for i in np.flatnonzero(own < 0)])
+                for i in np.flatnonzero(own < 0).tolist():
+                    own[i] = len(numbers) + others.setdefault(words[i], len(others))
                 ids.append(own)
-                lengths.append(len(own))
-                rare += others.keys()
-                times += others.values()
-                distinct.append(len(others))
-            offsets = pa.array(np.concatenate([[0], np.cumsum(distinct)]).astype(np.int32))
-            columns = [ragged(np.concatenate(ids), np.array(lengths), pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(rare, type=pa.binary())), pa.ListArray.from_arrays(offsets, pa.array(times, type=pa.int32()))]
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *columns], names=[*kept, "ids", "rare", "times"])
-
-    fields = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept]
-    return df.mapInArrow(run, ", ".join([*fields, "ids array<int>", "rare array<binary>", "times array<int>"]))
-
+                size += len(own)
+            keys.append(part.column(key))
+            trains.append(part.column(train))
+        if ids:
+            yield numbered()
 
-def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    for part in slices(batches, "ids", 1 << 20):
-        yield part, part.column("ids").flatten().to_numpy().astype(np.int64)
-
-
-def _count_ngrams(numbered: DataFrame, trie: Trie, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams one word longer than the trie's that occur ``least`` times: context << 32 | word, and counts.
-
-    Both the context and the n-gram without its first word must be in the trie,
-    as they occur at least as often.
+    kind = df.schema[key].dataType.simpleString()
+    return df.select(key, train, text).mapInArrow(run, f"block long, keys array<{kind}>, train array<boolean>, tokens binary")
+
+
+class Block:
+    """A block's tokens and distinct n-grams, in the order in which they are sent to the shards."""
+
+    def __init__(self, tokens: bytes, train: np.ndarray, numbered: int, shards: int, order: int) -> None:
+        self.ids, self.lengths, others = unpack(tokens)
+        self.others, self.numbered, self.shards, self.order = _parted(others), numbered, shards, order
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.trained = np.repeat(train, self.lengths)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """48 bits for each of the other words: they only tell words apart within a shard, whose size is fixed."""
+        digests = b"".join([hashlib.blake2b(w, digest_size=8).digest() for w in self.others])
+        return np.frombuffer(digests, dtype="<i8") & np.int64((1 << 48) - 1)
+
+    def _by_shard(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that brings the hashes of each shard together, and where each shard starts."""
+        shard = ((hashes ^ hashes >> np.uint64(29)) % np.uint64(self.shards)).astype(np.int32)
+        return np.argsort(shard, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=self.shards))])
+
+    def other_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(order, starts of shards, counts in training texts) of the other words."""
+        used = self.ids[self.trained & (self.ids >= self.numbered)] - self.numbered
+        return *self._by_shard(self.hashes.astype(np.uint64)), np.bincount(used, minlength=len(self.others))
+
+    def ngrams(self) -> Iterator[tuple]:
+        """For each length from 2: (order, starts of shards, words by column, counts in training texts, tokens that end one, its number)."""
+        mixed = lambda x: x * np.uint64(0x9E3779B97F4A7C15) ^ x >> np.uint64(31)
+        place = np.arange(len(self.ids)) - np.repeat(self.starts, self.lengths)
+        ids = self.ids.astype(np.int64)
+        known = np.concatenate([np.arange(self.numbered), self.hashes]).astype(np.uint64)
+        nodes, columns, hashes = ids, [np.arange(len(known), dtype=np.int32)], mixed(known + np.uint64(1))
+        for n in range(2, self.order + 1):
+            ends = np.flatnonzero(place >= n - 1)
+            keys, found = np.unique(nodes[ends - 1] << 32 | ids[ends], return_inverse=True)
+            contexts, words = keys >> 32, (keys & 0xFFFFFFFF).astype(np.int32)
+            columns = [*(c[contexts] for c in columns), words]
+            yield *self._by_shard(hashes[contexts]), columns, np.bincount(found[self.trained[ends]], minlength=len(keys)), ends, found
+            hashes = mixed(hashes[contexts] + known[words] + np.uint64(1))
+            nodes = np.full(len(ids), -1)
+            nodes[ends] = found
+
+    def requests(self) -> Iterator[tuple[int, bytes]]:
+        """For each shard its other words with their counts, and its n-grams with theirs."""
+        parts: list[list[np.ndarray]] = [[] for _ in range(self.shards)]
+        order, starts, counts = self.other_words()
+        for part, a, b in zip(parts, starts, starts[1:]):
+            part += [_joined([self.others[i] for i in order[a:b]]), counts[order[a:b]].astype(np.int32)]
+        for order, starts, columns, counts, _, _ in self.ngrams():
+            columns, counts = [c[order] for c in columns], counts[order].astype(np.int32)
+            for part, a, b in zip(parts, starts, starts[1:]):
+                own = np.concatenate([c[a:b] for c in columns])
+                other = own >= self.numbered
+                used, places = np.unique(own[other], return_inverse=True)
+                own[other] = self.numbered + places
+                own[: b - a] = np.diff(own[: b - a], prepend=np.int32(0))  # first words rise, so their steps pack better
+                part += [own, self.hashes[used - self.numbered], counts[a:b]]
+        return ((shard, pack(part)) for shard, part in enumerate(parts) if any(map(len, part)))
+
+    def probabilities(self, answers: dict[int, list[np.ndarray]], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of every token: whether training has it, its probability alone, and that after its context."""
+        order, starts, _ = self.other_words()
+        counts = np.concatenate([vocabulary.counts, np.zeros(len(self.others), dtype=np.int64)])
+        for shard, answer in answers.items():
+            counts[self.numbered + order[starts[shard] : starts[shard + 1]]] = answer[0]
+        alone = vocabulary.probability(counts)[self.ids]
+        score = alone.copy()
+        for n, (order, starts, _, _, ends, found) in enumerate(self.ngrams()):
+            share, rest = np.zeros(len(order)), np.ones(len(order))
+            for shard, answer in answers.items():
+                codes, values, rest_codes, rests = answer[1 + 4 * n : 5 + 4 * n]
+                own = order[starts[shard] : starts[shard + 1]]
+                share[own], rest[own] = values[codes], rests[rest_codes]
+            score[ends] = share[found] + rest[found] * score[ends]
+        return counts[self.ids] > 0, alone, score
+
+
+def answer_requests(requests: list[bytes], numbered: int, order: int) -> list[bytes]:
+    """Build a shard's counts and tries from all requests to it, and look up what each asks for.
+
+    An answer has the counts of the other words, then for each length the bytes
+    and values of shares and of rests.
     """
-    shared = numbered.sparkSession.sparkContext.broadcast(MappedTrie(trie))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, keys, size = shared.value.open(), [], 0
-
-        def counted() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(keys), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["key", "n"])
-
-        for _, ids in _ids(batches):
-            nodes = np.where(ids < trie.roots, ids, -1)
-            for _, nodes in trie.walk(ids):
-                pass
-            good = np.flatnonzero((nodes[:-1] >= 0) & (nodes[1:] >= 0) & (ids[:-1] != trie.end)) + 1
-            keys.append(nodes[good - 1] << 32 | ids[good])
-            size += len(good)
-            if size > 1 << 22:
-                yield counted()
-                keys, size = [], 0
-        if keys:
-            yield counted()
-
-    sums = numbered.select("ids").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = sums.where(F.col("n") >= least).toArrow()
-    order = np.argsort(found["key"].to_numpy())
-    return found["key"].to_numpy()[order], found["n"].to_numpy()[order]
-
-
-def grow_trie(numbered: DataFrame, vocabulary: Vocabulary, order: int = ORDER) -> Trie:
-    """Fit the levels from 2 to ``order`` on numbered training texts, one pass each."""
-    least = max(1.0, NGRAM_SHARE * vocabulary.tokens)
-    roots = int((vocabulary.counts >= least).sum())
-    trie = Trie(roots, vocabulary.numbers.get(END, -2), np.zeros(max(roots, 1)))
-    # of the level above: counts, probabilities, and each n-gram without its first word
-    totals, shorter, suffix = vocabulary.counts[:roots], 10 ** vocabulary.unigrams[:roots], np.zeros(roots, dtype=np.int64)
-    for depth in range(2, order + 1):
-        keys, counts = _count_ngrams(numbered, trie, least) if roots else (np.empty(0, dtype=np.int64),) * 2
-        if not len(keys):
-            break
-        contexts, words = keys >> 32, keys & 0xFFFFFFFF
-        tails = words if depth == 2 else trie.levels[-1].children(suffix[contexts], words)
-        probability = (counts - DISCOUNT) / totals[contexts]
-        taken, backed = np.bincount(contexts, probability, len(totals)), np.bincount(contexts, shorter[tails], len(totals))
-        backoff = np.log10(np.maximum(1 - taken, 1e-6) / np.maximum(1 - backed, 1e-6))
-        if depth == 2:
-            trie.root_backoff = backoff
-        else:
-            trie.levels[-1].backoff, trie.levels[-1].backoffs = _quantise(backoff)
-        pointers = np.searchsorted(contexts, np.arange(len(totals) + 1))
-        last = np.where(pointers[1:] > pointers[:-1], words[np.maximum(pointers[1:] - 1, 0)] + 1, 0)
-        rising = words + 1 + (np.cumsum(last) - last)[contexts]
-        codes, values = _quantise(np.log10(probability))
-        trie.levels.append(Level(EliasFano.of(pointers), EliasFano.of(rising), codes, values, np.zeros(len(keys), dtype=np.uint8), np.zeros(256)))
-        totals, shorter, suffix = counts, probability, tails
-    return trie
+    asked = [unpack(r) for r in requests]
+    words: Counter = Counter()
+    for joined, counts, *_ in asked:
+        words.update(dict(zip(_parted(joined), counts.tolist())))
+    answers = [[np.array([words[w] for w in _parted(a[0])], dtype=np.int64)] for a in asked]
+    for n in range(2, order + 1):
+        parts = [a[3 * n - 4 : 3 * n - 1] for a in asked]
+        hashes = np.unique(np.concatenate([h for _, h, _ in parts]))
+        lookups = []
+        for own, other, _ in parts:
+            own = own.astype(np.int64)
+            own[: len(own) // n] = np.cumsum(own[: len(own) // n])
+            own[own >= numbered] = numbered + np.searchsorted(hashes, other)[own[own >= numbered] - numbered]
+            lookups.append(own.reshape(n, -1))
+        counts = np.concatenate([c for _, _, c in parts])
+        trained = counts > 0
+        trie = Trie(list(np.concatenate(lookups, axis=1)[:, trained]), counts[trained], numbered + len(hashes)) if trained.any() else None
+        for answer, columns in zip(answers, lookups):
+            if trie:
+                share, rest = trie.find(list(columns))
+                answer += [share, trie.shares.astype(np.float32), rest, trie.rests.astype(np.float32)]
+            else:
+                nothing = np.zeros(columns.shape[1], dtype=np.uint8)
+                answer += [nothing, np.zeros(1, dtype=np.float32), nothing, np.ones(1, dtype=np.float32)]
+    return [pack(a) for a in answers]
 
 
 def score_texts(df: DataFrame, train: str, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
@@ -288,40 +344,40 @@ def score_texts(df: DataFrame, train: str, key: str = "doc_id", text: str = "tex
     context), both log10 probabilities. A NULL text is empty. Repeated rows are
     scored one by one.
     """
-    counts = materialize(count_words(df.where(train), text), "words")
-    vocabulary = read_vocabulary(counts)
-    rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(train), F.lit(False)).alias("train"), F.monotonically_increasing_id().alias("row"), text)
-    numbered = materialize(number_tokens(rows, vocabulary, text), "tokens")
-    trie = df.sparkSession.sparkContext.broadcast(MappedTrie(grow_trie(numbered.where("train"), vocabulary, order)))
-    unigrams = df.sparkSession.sparkContext.broadcast(np.append(vocabulary.unigrams, 0.0))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, ids in _ids(batches):
-            lengths = np.diff(part.column("ids").offsets.to_numpy())
-            starts = np.cumsum(lengths) - lengths
-            sums = [np.add.reduceat(x, starts) for x in ((ids >= 0).astype(np.int64), np.where(ids >= 0, unigrams.value[ids], 0.0), trie.value.open().score(ids, unigrams.value))]
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("key", "train", "row")), pa.array(lengths.astype(np.int64)), *map(pa.array, sums)], names=["key", "train", "row", "n_tokens", "n_known", "base_score", "score"])
-
+    folder = fresh_folder(df.sparkSession, "words")
+    count_words(df.where(train), text).write.parquet(folder)
+    vocabulary = read_vocabulary(df.sparkSession.read.parquet(folder))
+    remove_folder(df.sparkSession, folder)
+    numbered, shards = len(vocabulary.numbers), vocabulary.tokens // SHARD_TOKENS + 1
+    rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(train), F.lit(False)).alias("train"), F.col(text).alias("text"))
+    blocks = materialize(number_tokens(rows, vocabulary, "key", "train", "text"), "tokens")
+    shared = df.sparkSession.sparkContext.broadcast((vocabulary.counts, vocabulary.tokens, vocabulary.distinct))
+    opened = lambda row: Block(row["tokens"], np.array(row["train"], dtype=bool), numbered, shards, order)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                for shard, request in opened(row).requests():
+                    yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([row["block"]]), pa.array([request], type=pa.binary())], names=["shard", "block", "data"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        answers = answer_requests(asked["data"].to_pylist(), numbered, order)
+        return pa.table({"shard": asked["shard"], "block": asked["block"], "data": pa.array(answers, type=pa.binary())})
+
+    def score(own: pa.Table, answers: pa.Table) -> pa.Table:
+        block = opened(own.select(["tokens", "train"]).to_pylist()[0])
+        given = {shard: unpack(data) for shard, data in zip(answers["shard"].to_pylist(), answers["data"].to_pylist())}
+        known, alone, score = block.probabilities(given, Vocabulary({}, *shared.value))
+        sums = [np.add.reduceat(x, block.starts) for x in (known.astype(np.int64), np.log10(alone), np.log10(score))]
+        flat = [own[c].combine_chunks().flatten() for c in ("keys", "train")]
+        return pa.table([*flat, pa.array(block.lengths), *map(pa.array, sums)], names=["key", "train", "n_tokens", "n_known", "base_score", "score"])
+
+    fields = "shard long, block long, data binary"
+    answers = blocks.select("block", "train", "tokens").mapInArrow(ask, fields).groupBy("shard").applyInArrow(answer, fields)
     kind = df.schema[key].dataType.simpleString()
-    scored = numbered.select("key", "train", "row", "ids").mapInArrow(run, f"key {kind}, train boolean, row long, n_tokens long, n_known long, base_score double, score double")
-    # words without a number: their counts are joined to where they occur
-    spread = vocabulary.tokens + 0.1 * (vocabulary.distinct + 1)
-    rare = numbered.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
-    known = rare.join(counts.where(F.col("n") < WORD_SHARE * vocabulary.tokens), "word", "left")
-    added = known.groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / spread)).alias("rare_score"),
-    )
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    return scored.join(added, "row", "left").select(
-        F.col("key").alias(key),
-        F.col("train").alias(train),
-        "n_tokens",
-        (F.col("n_known") + zero("rare_known")).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + zero("rare_score")).alias("base_score"),
-        (F.col("score") + zero("rare_score")).alias("score"),
-    )
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, f"key {kind}, train boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(F.col("key").alias(key), F.col("train").alias(train), "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
