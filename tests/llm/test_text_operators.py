@@ -212,6 +212,18 @@ def test_mixing_meets_its_targets(spark, odd, empty):
     assert mixing.thin_to_targets(odd, labels.limit(0)).count() == odd.count()
 
 
+def test_rates_meet_small_targets_or_fail(spark):
+    rng = np.random.default_rng(4)
+    posteriors = [rng.dirichlet(a).tolist() for a in ([9, 0.3, 0.1],) * 240 + ([0.5, 9, 0.3],) * 30 + ([0.2, 0.5, 9],) * 30]
+    scored = spark.createDataFrame([(int(n), p) for n, p in zip(rng.integers(20, 2000, 300), posteriors)], "n_tokens long, posterior array<double>")
+    rate = mixing.solve_rates(scored, ["good", "poor", "toxic"], mixing.TARGET_WEIGHTS)
+    sums = scored.agg(*[F.sum(F.col("n_tokens") * rate * F.get("posterior", F.lit(k))) for k in range(3)]).first()
+    assert all(abs(x / sum(sums) / w - 1) < 0.01 for x, w in zip(sums, mixing.TARGET_WEIGHTS.values()))
+    alike = scored.withColumn("posterior", F.array(F.lit(0.5), F.lit(0.3), F.lit(0.2)))
+    with pytest.raises(ValueError, match="target"):
+        mixing.solve_rates(alike, ["good", "poor", "toxic"], mixing.TARGET_WEIGHTS)
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     keys = spark.range(20_000).withColumn("id", F.when(F.col("id") > 0, F.col("id")))
     placed = keys.select("id", *[hash_tree.shard_of(F.col("id"), hash_tree.lay_out(n)).alias(f"of_{n}") for n in (8, 9)])

@@ -4,8 +4,8 @@ Documents have no domain of their own. A classifier fitted on a table of labels
 gives each document a probability for every domain, and a rate for every document
 is found such that the expected tokens of each domain, the sum of rate x tokens x
 probability, match the targets. The rates solve a nonnegative least-squares
-problem by projected gradient descent. A step needs one sum per domain over all
-documents, and a document's rate is recomputed from the short list of steps so
+problem by projected gradient descent, each step scaled by the curvature of the
+documents whose rate isn't zero. A step needs a few sums per domain over all documents, and a document's rate is recomputed from the short list of steps so
 far, so no state is kept per document and nothing but those sums leaves the tasks.
 Everything runs as Spark expressions.
 """
@@ -25,7 +25,7 @@ from tillroll.session import materialize
 
 LABELLED_ROWS = 4000  # most labelled documents that the classifier is fitted on, chosen by the hash of their key
 TELLING_WORDS = 40  # most words that it looks at
-STEPS = 40
+MOST_STEPS = 50  # a handful is usual; targets that take more can't be reached
 TOLERANCE = 1e-3
 TARGET_WEIGHTS = {"good": 0.92, "poor": 0.075, "toxic": 0.005}
 GROWN = "good"  # the domain whose documents are never thinned out
@@ -108,28 +108,36 @@ def solve_rates(scored: DataFrame, domains: list[str], weights: dict[str, float]
 
     Targets are ``weights`` of a total, chosen so that domain ``grown`` keeps 2%
     more tokens than it has (without ``grown``: of the present total). Domains
-    without tokens can't be raised and are left out.
+    without tokens can't be raised and are left out. Raises ValueError if no rates
+    meet the targets.
     """
     tokens, at = F.col("n_tokens"), lambda k: F.get("posterior", F.lit(k))
     n = len(domains)
-    sums = lambda rate: [F.coalesce(F.sum(tokens * rate * at(k)), F.lit(0.0)) for k in range(n)]
-    products = [F.coalesce(F.sum(tokens * at(j) * at(k)), F.lit(0.0)) for j in range(n) for k in range(n)]
-    first = list(scored.agg(*sums(F.lit(1.0)), *products).first()) if n else []
-    have, curvature = first[:n], np.reshape(first[n:], (n, n))
-    if not sum(have):
+
+    def sums(rate: Column) -> tuple[np.ndarray, np.ndarray]:
+        """Each domain's tokens at these rates, and the curvature of the documents that can still move."""
+        rated = scored.select("n_tokens", "posterior", rate.alias("solved"))
+        moving = F.when(F.col("solved") > 0, tokens).otherwise(0)
+        products = [F.sum(moving * at(j) * at(k)) for j in range(n) for k in range(n)]
+        found = rated.agg(*[F.sum(tokens * F.col("solved") * at(k)) for k in range(n)], *products).first()
+        found = np.array([x or 0.0 for x in found], dtype=float)
+        return found[:n], found[n:].reshape(n, n)
+
+    have, curvature = sums(F.lit(1.0)) if n else (np.zeros(0), None)
+    if not have.sum():
         return F.lit(1.0)
-    # each domain's error is scaled by its own curvature; the step then fits the steepest direction
-    own = np.diag(curvature)
-    scale = np.sqrt(np.where(own > 0, own, 1))
-    steepest = np.linalg.eigvalsh(curvature / np.outer(scale, scale)).max()
-    total = sum(have)
+    total = have.sum()
     if grown in domains and weights.get(grown):
         total = have[domains.index(grown)] * 1.02 / weights[grown]
-    target = [weights.get(d, 0.0) * total for d in domains]
+    share = np.array([weights.get(d, 0.0) for d in domains])
+    target, raisable = share * total, have > 0
+    near = TOLERANCE * target.sum() * np.maximum(share, TOLERANCE)
     steps: list[list[float]] = []
-    while len(steps) < STEPS and any(abs(h - t) > TOLERANCE * sum(target) * max(weights.get(d, 0), TOLERANCE) for h, t, d in zip(have, target, domains)):
-        steps.append([float((h - t) / o / steepest) if o else 0.0 for h, t, o in zip(have, target, own)])
-        have = list(scored.agg(*sums(_rate(steps))).first())
+    while (raisable & (abs(have - target) > near)).any():
+        if len(steps) == MOST_STEPS:
+            raise ValueError(f"no rates give the domains {domains} their target tokens {target.tolist()}; the closest found give {have.tolist()}")
+        steps.append((np.linalg.pinv(curvature, hermitian=True) @ np.where(raisable, have - target, 0)).tolist())
+        have, curvature = sums(_rate(steps))
     return _rate(steps)
 
 
