@@ -244,9 +244,9 @@ def test_more_weight_draws_only_into_its_subtree(spark):
     ("text", "labels", "score"),
     [
         ("Released under the MIT License. cc by nc cc by nc", "cc-by-nc,mit", 0.5),
-        ("This work is licensed under the GNU General Public License, version 3.", "gpl-3", 1.0),
+        ("This work is licensed under the GNU General Public License, version 3.", "gpl-3", 0.75),
         ("Licensed under the GNU Lesser Public License, version 3.", "", 0.0),
-        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", "bsd", 1.0),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", "bsd", 0.75),
         ("Redistribution and use in source and binary forms, with or without changes, are permitted provided that the following conditions are met:", "", 0.0),
     ],
 )
@@ -255,6 +255,20 @@ def test_license_wordings(spark, text, labels, score):
     assert (row["labels"], row["score"]) == (labels, score)
 
 
+def test_licenses_with_other_terms_are_told_apart(spark):
+    """The texts are the templates themselves, with invented names in their replaceable regions."""
+    fill = lambda t: re.sub(r"<<optional:[^<>]*>>", "", re.sub(r"<<any:\s*\d+>>", "X", t))
+    known = {label: fill(t) for label, t in license_templates.TEMPLATES.items()}
+    changed = {f"{label} changed": t.rsplit(None, 2)[0] + " other words" for label, t in known.items()}
+    found = license_templates.find_licenses(spark.createDataFrame([*known.items(), *changed.items()], "name string, text string")).collect()
+    assert {"mit", "json", "isc", "bsd-2", "bsd-3", "bsd-4", "apache-2", "gpl-3"} <= set(known)
+    for r in found:
+        assert (r["score"] == 1) == (r["name"] in known), r["name"]
+        assert r["name"] not in known or r["name"] in r["labels"].split(",")
+    labels = {r["name"]: r["labels"] for r in found}
+    assert [labels[x] for x in ("mit", "json", "bsd-2", "bsd-3", "bsd-4")] == ["mit", "json", "bsd-2", "bsd-3", "bsd-4"]
+
+
 def test_license_phrase_places(odd, empty):
     phrases = {license_templates.words_of(b"cc by nc")[0]: "x"}
     assert phrases and license_templates.places(b" cc by nc cc by nc ", b"cc by nc") == [0, 3]
