@@ -141,6 +141,18 @@ def test_quality_rejects_shouting_and_keeps_prose(spark, odd_rows):
     assert {r["doc_id"] for r in got.collect()} == {p[0] for p in prose}
 
 
+def test_quality_holds_every_language_to_its_own_texts(spark):
+    """Invented texts of words that no other language has; one language has too few for a reference."""
+    rng = np.random.default_rng(6)
+    prose = lambda words: " ".join(rng.choice(words.split(), 150))
+    rows = [(i, prose("że nie się na jest do to z jak ale co rzeka dom ogród woda"), "pl") for i in range(30)]
+    rows += [(100 + i, prose("the of and to in is that it for as river house garden water"), "en") for i in range(30)]
+    rows += [(200 + i, prose("og det som en er på til av har de elv hus hage vann"), "no") for i in range(3)]
+    junk = [(300, rows[0][1].upper().replace(" ", "!!! "), "pl")]
+    got = divergence_quality.keep_good_texts(spark.createDataFrame(rows + junk, "doc_id bigint, text string, lang string"))
+    assert {r["doc_id"] for r in got.collect()} == {r[0] for r in rows}
+
+
 def test_distance_is_zero_to_itself_and_one_to_the_unlike(spark):
     row = spark.range(1).select(
         divergence_quality.js_distance(F.array(F.lit(0.25), F.lit(0.75)), [0.25, 0.75]).alias("same"),

@@ -1,13 +1,15 @@
 """Quality rules: how far a text's make-up lies from that of its language.
 
 Each text is reduced to two histograms: its words' characters by class, and its
-uses of common function words. The mean histograms of each language, taken over
-the whole collection, are the references. A text is rejected if it is too short
-or repeats itself, or if its Jensen-Shannon distance to the closest reference is
-large; short texts, whose histograms say little, are exempt from the distance.
-
-Everything runs as Spark expressions within a row. Only the references, one row
-per language of ``COMMON_WORDS``, reach the driver.
+uses of common words. The common words of each language are those that most of its
+texts use, and its mean histograms are its reference; both are taken over the whole
+collection. A text is rejected if it is too short or repeats itself, or if its
+Jensen-Shannon distance to the closest reference is large. Exempt from the distance
+are short texts, whose histograms say little, and texts whose language has too few
+texts for a reference.
+
+Everything runs as Spark expressions. Only the common words and the references, a
+few rows per language, reach the driver.
 """
 
 from __future__ import annotations
@@ -22,13 +24,6 @@ from tillroll.session import materialize
 
 WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 
-# Frequent function words by language.
-COMMON_WORDS = {
-    "en": "the of and to in is that it for as with on be by",
-    "fr": "le la de et un en des les du que est pour qui dans",
-    "de": "der die und in den von zu das mit sich des auf für ist",
-    "es": "el la de que y en un los se del las por con para",
-}
 # Characters that a text's letters and white space are set against.
 CHARACTER_CLASSES = {
     "capitals": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -45,9 +40,8 @@ MAX_CHARACTER_DISTANCE = 0.27
 MAX_WORD_DISTANCE = 0.16
 WORD_DISTANCE_NOISE = 1.5
 REFERENCE_TEXTS = 20
-
-_COMMON = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
-_CODES = [chr(ord("!") + i) for i in range(len(_COMMON))]  # one ASCII character stands for each common word
+COMMON_WORDS = 16  # of each language
+COMMON_SHARE = 0.1  # of a language's texts have each of them
 
 
 def _add_repeated_words(df: DataFrame) -> DataFrame:
@@ -76,14 +70,36 @@ def _add_repeated_words(df: DataFrame) -> DataFrame:
     )
 
 
-def text_features(df: DataFrame, text: str = "text", language: str | None = "lang") -> DataFrame:
+def common_words(df: DataFrame, text: str = "text", language: str = "lang") -> list[str]:
+    """The words that the most texts past the length guard use, of every language with enough such texts."""
+    if language not in df.columns:
+        return []
+    words = F.array_remove(F.split(F.lower(F.col(text)), WHITE_SPACE), "")
+    texts = df.select(F.col(language).cast("string").alias("language"), words.alias("words")).where(F.col("language").isNotNull() & (F.size("words") >= GUARD_WORDS))
+    # each text counts once under the empty word
+    each = texts.select("language", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), "words"))).alias("word"))
+    counts = materialize(each.groupBy("language", "word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= COMMON_SHARE * REFERENCE_TEXTS), "quality")
+    totals = counts.where((F.col("word") == "") & (F.col("n") >= REFERENCE_TEXTS)).select("language", F.col("n").alias("texts"))
+    used = counts.where("word != ''").join(F.broadcast(totals), "language").where(F.col("n") >= COMMON_SHARE * F.col("texts"))
+    found: dict[str, list[str]] = {}
+    for r in sorted(used.collect(), key=lambda r: (-r["n"], r["word"])):
+        found.setdefault(r["language"], []).append(r["word"])
+    return sorted({w for words in found.values() for w in words[:COMMON_WORDS]})
+
+
+def text_features(df: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """``df``'s columns in the struct ``row``, and the counts of its text beside them.
 
     A NULL text is empty. ``language`` is NULL where there is no such column.
     """
+    known = common_words(df, text, language)
+    # one character stands for each common word, of one byte if there are enough of those
+    first, width = (ord("!"), 1) if len(known) <= 94 else (0x4E00, 3)
+    common = F.array(*map(F.lit, known)).cast("array<string>")
+    codes = F.array(*[F.lit(chr(first + i)) for i in range(len(known))]).cast("array<string>")
     without = lambda column, kept: F.regexp_replace(column, f"[^{re.escape(kept)}]+", "")
-    is_common = lambda w: F.lower(w).isin(_COMMON)
-    code_of = lambda w: F.get(F.array(*map(F.lit, _CODES)), F.array_position(F.array(*map(F.lit, _COMMON)), F.lower(w)).cast("int") - 1)
+    is_common = lambda w: F.lower(w).isin(known)
+    code_of = lambda w: F.get(codes, F.array_position(common, F.lower(w)).cast("int") - 1)
     counted = (
         df.select(
             F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),
@@ -96,7 +112,8 @@ def text_features(df: DataFrame, text: str = "text", language: str | None = "lan
         .withColumn("word_chars", F.char_length(F.array_join("words", "")).cast("long"))
         .withColumn("codes", F.array_join(F.transform(F.filter("words", is_common), code_of), ""))
     )
-    uses = F.transform(F.array(*map(F.lit, _CODES)), lambda c: F.octet_length("codes") - F.octet_length(F.replace("codes", c)))
+    coded = lambda column: (F.octet_length(column) / width).cast("int")
+    uses = F.transform(codes, lambda c: coded("codes") - coded(F.replace("codes", c)))
     by_class = [F.octet_length(without("classed", kept)) for kept in CHARACTER_CLASSES.values()]
     return _add_repeated_words(counted).select(
         "row",
@@ -107,7 +124,7 @@ def text_features(df: DataFrame, text: str = "text", language: str | None = "lan
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         _shares(F.array((F.col("word_chars") - F.octet_length("classed")).cast("int"), *by_class), F.col("word_chars")).alias("characters"),
-        _shares(F.concat(uses, F.array(F.size("words") - F.octet_length("codes"))), F.size("words")).alias("common"),
+        _shares(F.concat(uses, F.array(F.size("words") - coded("codes"))), F.size("words")).alias("common"),
     )
 
 
@@ -116,20 +133,18 @@ def _shares(counts: Column, total: Column) -> Column:
     return F.transform(counts, lambda x: F.coalesce(F.try_divide(x.cast("double"), total.cast("double")), F.lit(0.0)))
 
 
-def language_references(features: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """The mean histograms of each language of ``COMMON_WORDS`` with enough texts past the length guard.
+def language_references(features: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
+    """The mean histograms of each language with enough texts past the length guard.
 
     Every text counts alike, so one very long or very common source doesn't set the norm.
     """
-    sizes = {"characters": len(CHARACTER_CLASSES) + 1, "common": len(_COMMON) + 1}
-    means = [F.array(*[F.avg(F.get(c, F.lit(i))) for i in range(n)]).alias(c) for c, n in sizes.items()]
-    found = (
-        features.where((F.col("n_words") >= GUARD_WORDS) & F.col("language").isin(*COMMON_WORDS))
-        .groupBy("language")
-        .agg(*means, F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= REFERENCE_TEXTS)
-    )
-    return [(r["characters"], r["common"]) for r in found.orderBy("language").collect()]
+    places = features.where((F.col("n_words") >= GUARD_WORDS) & F.col("language").isNotNull())
+    first = places.select(F.size("characters"), F.size("common")).first()
+    if first is None:
+        return {}
+    means = [F.array(*[F.avg(F.get(c, F.lit(i))) for i in range(n)]).alias(c) for c, n in zip(("characters", "common"), first)]
+    found = places.groupBy("language").agg(*means, F.count(F.lit(1)).alias("n")).where(F.col("n") >= REFERENCE_TEXTS)
+    return {r["language"]: (r["characters"], r["common"]) for r in found.orderBy("language").collect()}
 
 
 def js_distance(shares: Column, reference: list[float]) -> Column:
@@ -142,10 +157,10 @@ def js_distance(shares: Column, reference: list[float]) -> Column:
 def judge(features: DataFrame) -> DataFrame:
     """Add ``base_failed``, the distances to the closest reference, and ``kept``.
 
-    With no reference (too few texts) only the base rules decide.
+    If its language has no reference, a text has distance 0 and only the base rules decide.
     """
     references = language_references(features)
-    closest = lambda c, k: F.least(*[js_distance(F.col(c), r[k]) for r in references], F.lit(1.0)) if references else F.lit(0.0)
+    closest = lambda c, k: F.when(F.col("language").isin(*references), F.least(*[js_distance(F.col(c), r[k]) for r in references.values()], F.lit(1.0))).otherwise(0.0) if references else F.lit(0.0)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     far = (F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (
         F.col("word_distance") > MAX_WORD_DISTANCE + WORD_DISTANCE_NOISE / F.sqrt("n_words")
