@@ -232,10 +232,17 @@ def test_rates_meet_small_targets_or_fail(spark):
     sums = scored.agg(*[F.sum(F.col("n_tokens") * rate * F.get("posterior", F.lit(k))) for k in range(3)]).first()
     assert all(abs(x / sum(sums) / w - 1) < 0.01 for x, w in zip(sums, mixing.TARGET_WEIGHTS.values()))
     alike = scored.withColumn("posterior", F.array(F.lit(0.5), F.lit(0.3), F.lit(0.2)))
-    with pytest.raises(ValueError, match="target"):
+    with pytest.raises(mixing.UnreachableTargets):
         mixing.solve_rates(alike, ["good", "poor", "toxic"], mixing.TARGET_WEIGHTS)
 
 
+def test_unreachable_targets_thin_nothing_out(spark):
+    texts = spark.createDataFrame([(i, "the same words") for i in range(20)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, "good" if i % 2 else "toxic") for i in range(20)], "doc_id bigint, domain string")
+    with pytest.warns(UserWarning, match="nothing is thinned out"):
+        assert mixing.thin_to_targets(texts, labels).count() == 20
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     keys = spark.range(20_000).withColumn("id", F.when(F.col("id") > 0, F.col("id")))
     placed = keys.select("id", *[hash_tree.shard_of(F.col("id"), hash_tree.lay_out(n)).alias(f"of_{n}") for n in (8, 9)])

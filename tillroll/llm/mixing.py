@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,10 @@ TARGET_WEIGHTS = {"good": 0.92, "poor": 0.075, "toxic": 0.005}
 GROWN = "good"  # the domain whose documents are never thinned out
 
 
+class UnreachableTargets(ValueError):
+    """No rates give every domain its target."""
+
+
 @dataclass(frozen=True)
 class DomainModel:
     """Bernoulli naive Bayes: per domain a base score, and what each word adds to it if it occurs."""
@@ -108,7 +113,7 @@ def solve_rates(scored: DataFrame, domains: list[str], weights: dict[str, float]
 
     Targets are ``weights`` of a total, chosen so that domain ``grown`` keeps 2%
     more tokens than it has (without ``grown``: of the present total). Domains
-    without tokens can't be raised and are left out. Raises ValueError if no rates
+    without tokens can't be raised and are left out. Raises UnreachableTargets if no rates
     meet the targets.
     """
     tokens, at = F.col("n_tokens"), lambda k: F.get("posterior", F.lit(k))
@@ -135,7 +140,7 @@ def solve_rates(scored: DataFrame, domains: list[str], weights: dict[str, float]
     steps: list[list[float]] = []
     while (raisable & (abs(have - target) > near)).any():
         if len(steps) == MOST_STEPS:
-            raise ValueError(f"no rates give the domains {domains} their target tokens {target.tolist()}; the closest found give {have.tolist()}")
+            raise UnreachableTargets(f"no rates give the domains {domains} their target tokens {target.tolist()}; the closest found give {have.tolist()}")
         steps.append((np.linalg.pinv(curvature, hermitian=True) @ np.where(raisable, have - target, 0)).tolist())
         have, curvature = sums(_rate(steps))
     return _rate(steps)
@@ -159,8 +164,13 @@ def thin_to_targets(df: DataFrame, labels: DataFrame, weights: dict[str, float]
     """The rows of ``df`` drawn at their rates, each at most once.
 
     The draw depends on the key alone, so it repeats. A NULL key is drawn like any other value.
+    If no rates meet the targets, all rows are kept, with a warning.
     """
-    mixed, _ = mix(df, labels, weights, key, text)
+    try:
+        mixed, _ = mix(df, labels, weights, key, text)
+    except UnreachableTargets as error:
+        warnings.warn(f"nothing is thinned out: {error}", stacklevel=2)
+        return df
     draw = F.pmod(F.xxhash64(F.lit("mix"), F.col(f"row.`{key}`")), F.lit(1 << 30)) / float(1 << 30)
     return mixed.where(draw < F.col("rate")).select("row.*")
 
