@@ -218,29 +218,44 @@ def test_mixing_meets_its_targets(spark, odd, empty):
     mixed, domains = mixing.mix(texts, labels, {"good": 0.9, "toxic": 0.1})
     sums = [mixed.agg(F.sum(F.col("n_tokens") * F.col("rate") * F.get("posterior", F.lit(k)))).first()[0] for k in range(2)]
     assert domains == ["good", "toxic"] and abs(sums[0] / sum(sums) - 0.9) < 0.01
+    totals = {r["domain"]: r["after"] for r in mixing.report(mixed, domains).collect()}
+    assert list(totals.values()) == pytest.approx([dict(zip(domains, sums))[d] for d in totals])
     kept = mixing.thin_to_targets(texts, labels, {"good": 0.9, "toxic": 0.1})
-    assert kept.columns == texts.columns and kept.where(F.col("text") == good).count() == 201
+    assert kept.columns == texts.columns and kept.where(F.col("text") == good).count() >= 195
+    assert kept.where(F.col("text") == bad).count() < 40
+    twice = labels.unionByName(labels).unionByName(labels.limit(3).withColumn("domain", F.lit("toxic")))
+    assert mixing.mix(texts, twice, {"good": 0.9, "toxic": 0.1})[0].count() == 302
     assert mixing.thin_to_targets(empty, labels).count() == 0
     assert mixing.thin_to_targets(odd, labels.limit(0)).count() == odd.count()
 
 
-def test_rates_meet_small_targets_or_fail(spark):
+def nearest_totals(tokens, posteriors, target, most):
+    """The least distance to the targets that any rates reach, by many small accelerated steps."""
+    sums = (np.array(tokens)[:, None] * np.array(posteriors)).T
+    step, rates = 1 / np.linalg.norm(sums, 2) ** 2, np.ones(len(tokens))
+    ahead, weight = rates, 1.0
+    for _ in range(20_000):
+        moved = np.clip(ahead - step * sums.T @ (sums @ ahead - target), 0, most)
+        weight, before = (1 + math.sqrt(1 + 4 * weight**2)) / 2, weight
+        ahead, rates = moved + (before - 1) / weight * (moved - rates), moved
+    return np.linalg.norm(sums @ rates - target)
+
+
+@pytest.mark.parametrize("most", [None, 1.0])
+@pytest.mark.parametrize("alike", [False, True])
+def test_rates_are_as_near_to_the_targets_as_any(spark, most, alike):
     rng = np.random.default_rng(4)
     posteriors = [rng.dirichlet(a).tolist() for a in ([9, 0.3, 0.1],) * 240 + ([0.5, 9, 0.3],) * 30 + ([0.2, 0.5, 9],) * 30]
-    scored = spark.createDataFrame([(int(n), p) for n, p in zip(rng.integers(20, 2000, 300), posteriors)], "n_tokens long, posterior array<double>")
-    rate = mixing.solve_rates(scored, ["good", "poor", "toxic"], mixing.TARGET_WEIGHTS)
-    sums = scored.agg(*[F.sum(F.col("n_tokens") * rate * F.get("posterior", F.lit(k))) for k in range(3)]).first()
-    assert all(abs(x / sum(sums) / w - 1) < 0.01 for x, w in zip(sums, mixing.TARGET_WEIGHTS.values()))
-    alike = scored.withColumn("posterior", F.array(F.lit(0.5), F.lit(0.3), F.lit(0.2)))
-    with pytest.raises(mixing.UnreachableTargets):
-        mixing.solve_rates(alike, ["good", "poor", "toxic"], mixing.TARGET_WEIGHTS)
-
-
-def test_unreachable_targets_thin_nothing_out(spark):
-    texts = spark.createDataFrame([(i, "the same words") for i in range(20)], "doc_id bigint, text string")
-    labels = spark.createDataFrame([(i, "good" if i % 2 else "toxic") for i in range(20)], "doc_id bigint, domain string")
-    with pytest.warns(UserWarning, match="nothing is thinned out"):
-        assert mixing.thin_to_targets(texts, labels).count() == 20
+    posteriors = [[0.5, 0.3, 0.2]] * 300 if alike else posteriors
+    tokens = rng.integers(20, 2000, 300).tolist()
+    scored = spark.createDataFrame(list(zip(tokens, posteriors)), "n_tokens long, posterior array<double>")
+    rate = mixing.solve_rates(scored, ["good", "poor", "toxic"], mixing.TARGET_WEIGHTS, most=most)
+    rows = scored.withColumn("rate", rate).collect()
+    assert all(0 <= r["rate"] <= (most or math.inf) for r in rows)
+    have = np.array(tokens) @ np.array(posteriors)
+    target = np.array(list(mixing.TARGET_WEIGHTS.values())) * have[0] * 1.02 / 0.92
+    found = np.array([r["n_tokens"] * r["rate"] for r in rows]) @ np.array(posteriors)
+    assert np.linalg.norm(found - target) <= nearest_totals(tokens, posteriors, target, most or math.inf) + 1e-3 * have.sum()
 
 
 def test_a_new_shard_takes_rows_only_into_itself(spark):
