@@ -19,7 +19,7 @@ INT32 = (-(2**31), 2**31 - 1)
 
 
 def _typed_int(v):
-    if v is None or v == "":
+    if v is None:
         return True, None
     if not re.fullmatch(r"-?[0-9]+", v):
         return False, None
@@ -28,7 +28,7 @@ def _typed_int(v):
 
 
 def _typed_price(v):
-    if v is None or v == "":
+    if v is None:
         return True, None
     if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v):
         return False, None
@@ -43,49 +43,28 @@ def brute_force_file(lines: list[str]):
     records = []  # (start_line, fields or None)
     while pos < n or (pos == n and text.endswith("\n") is False and not records and n == 0):
         start_line = line
-        fields, ok = [], True
+        fields = []
         while True:  # one field
-            if pos < n and text[pos] == '"':
-                pos += 1
-                buf = []
-                while True:
+            buf, quoted = [], False
+            while pos < n and text[pos] not in ",\n":
+                if text[pos] != '"':
+                    at_end = text[pos] == "\r" and (pos + 1 == n or text[pos + 1] == "\n")
+                    buf += [] if at_end else [text[pos]]
+                    pos += 1
+                    continue
+                quoted, pos = True, pos + 1
+                while text[pos : pos + 1] != '"' or text[pos + 1 : pos + 2] == '"':
                     if pos >= n:
                         return _finish(records, (start_line, None))
-                    ch = text[pos]
-                    if ch == '"':
-                        if pos + 1 < n and text[pos + 1] == '"':
-                            buf.append('"')
-                            pos += 2
-                            continue
-                        pos += 1
-                        break
-                    if ch == "\n":
-                        line += 1
-                    buf.append(ch)
-                    pos += 1
-                value = "".join(buf)
-                if pos < n and text[pos] == "\r" and (pos + 1 == n or text[pos + 1] == "\n"):
-                    pos += 1
-                if pos < n and text[pos] not in ",\n":
-                    ok = False
-            else:
-                start = pos
-                while pos < n and text[pos] not in ',\n"':
-                    pos += 1
-                if pos < n and text[pos] == '"':
-                    ok = False
-                raw = text[start:pos]
-                if pos >= n or text[pos] == "\n":
-                    raw = raw[:-1] if raw.endswith("\r") else raw
-                value = raw if raw != "" else None
-            fields.append(value)
+                    line += text[pos] == "\n"
+                    buf.append(text[pos])
+                    pos += 2 if text[pos] == '"' else 1
+                pos += 1
+            fields.append("".join(buf) if buf or quoted else None)
             if pos < n and text[pos] == ",":
                 pos += 1
                 continue
             break
-        if not ok:
-            records.append((start_line, None))
-            return _finish(records, None)
         records.append((start_line, fields))
         if pos < n and text[pos] == "\n":
             pos += 1
@@ -166,6 +145,10 @@ FILES = {
     11: [HEADER, "13,N,x,1,1/1/11,99999999.995,1,UK"],
     12: [HEADER, "14,O,x,1,1/1/11,1,1,UK,extra"],
     13: [HEADER, "15,P,x, 6 ,1/1/11,1,1,UK"],
+    16: [HEADER, '19,T,5" PIPE" RED,1,1/1/11,1,1,UK', '20,U, "A, B" ,1,1/1/11,1,1,U"K" ', '21,V,"""x"" ""y""",1,1/1/11,1,1,UK'],
+    17: [HEADER, '22,W,x,"",1/1/11,1,1,UK'],
+    18: [HEADER, '23,X,x,1,1/1/11,"",1,UK'],
+    19: [HEADER, '24,Y,x,"1"2,1/1/11,-"1.5","7",UK'],
     14: [HEADER, '16,Q,"a', "", 'b",1,1/1/11,1,1,UK', "17,R,x,1,1/1/11,1,1,UK"],
 }
 
@@ -183,7 +166,7 @@ def test_invented_files(spark):
     lines, names = _rows_for(FILES)
     rows, rejects = _check_against_brute_force(spark, lines, names)
     bad = {r["file_id"]: r["first_bad_line"] for r in rejects}
-    assert bad == {4: 3, 5: 2, 6: 2, 7: 2, 8: 2, 9: 2, 11: 2, 12: 2, 13: 2}
+    assert bad == {4: 3, 5: 2, 6: 2, 7: 2, 8: 2, 9: 2, 11: 2, 12: 2, 13: 2, 17: 2, 18: 2}
     by_inv = {r["invoiceno"]: r for r in rows}
     assert by_inv["1"]["description"] == "x, y" and by_inv["2"]["description"] == 'say "hi"'
     assert str(by_inv["2"]["unitprice"]) == "2.01" and by_inv["2"]["country"] is None
@@ -191,6 +174,8 @@ def test_invented_files(spark):
     assert by_inv["18"]["description"] == "" and by_inv["18"]["country"] == ""
     assert by_inv["12"]["description"] == "back\\slash £"
     assert by_inv["16"]["description"] == "a\n\nb"
+    assert by_inv["19"]["description"] == "5 PIPE RED" and by_inv["20"]["description"] == " A, B " and by_inv["21"]["description"] == '"x" "y"'
+    assert by_inv["20"]["country"] == "UK " and (by_inv["24"]["quantity"], str(by_inv["24"]["unitprice"])) == (12, "-1.50")
     assert 3 not in {r["file_id"] for r in rows} | set(bad)
 
 
@@ -242,6 +227,8 @@ def test_reject_reasons_name_the_broken_rule(spark, scratch):
         (11, 2): "unitprice is not a decimal(10,2)",
         (12, 2): "not eight fields",
         (13, 2): "quantity is not a 32-bit integer",
+        (17, 2): "quantity is not a 32-bit integer",
+        (18, 2): "unitprice is not a decimal(10,2)",
     }
 
 
@@ -253,7 +240,7 @@ def _csv_field(value: str | None) -> str:
     if value is None:
         return ""
     if any(ch in value for ch in ',"\n\r') or value == "":
-        return '"' + value.replace('"', '""') + '"'
+        return " " * (len(value) % 3) + '"' + value.replace('"', '""') + '"' + "x" * (len(value) % 2)
     return value
 
 
@@ -265,7 +252,7 @@ def _landed_file(draw):
         fields = []
         for i in range(width):
             if i in (3, 6):
-                fields.append(draw(st.sampled_from(["", "12", "-3", "x", "2147483648"])))
+                fields.append(draw(st.sampled_from(["", "12", "-3", "x", "2147483648", '""', '1"2"'])))
             elif i == 5:
                 fields.append(draw(st.sampled_from(["", "1.5", "2.005", "1,5", "-0.01"])))
             else:

@@ -193,3 +193,20 @@ def test_incremental_bronze_removes_its_checked_records(spark, data_root, scratc
     )
     assert not os.path.exists(f"{scratch}/out/_checked/batch_id=0".replace("file:", ""))
     assert jobs.read_incremental_bronze(spark, f"{scratch}/out").count() > 0
+
+
+def test_a_file_whose_lines_come_last_loads_at_the_next_start(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    every, files = read_landing_lines(spark, folder), read_landing_files(spark, folder)
+    late = ingest_landed(every, files).rows.agg({"file_id": "max"}).first()[0]
+    arrived = every.where(f"file_id != {late}")
+
+    def run_and_read(lines):
+        stream = jobs.stream_table(spark, folder, "landing_files.parquet", LANDING_FILE)
+        jobs.run_until_caught_up(jobs.start_incremental_bronze(stream, lambda: lines, f"{scratch}/out", f"{scratch}/cp"))
+        return multiset(jobs.read_incremental_bronze(spark, f"{scratch}/out").collect())
+
+    assert run_and_read(arrived) == multiset(ingest_landed(arrived, files).rows.collect())
+    want = multiset(ingest_landed(every, files).rows.collect())
+    assert run_and_read(every) == want
+    assert run_and_read(every) == want

@@ -286,7 +286,8 @@ def start_incremental_bronze(
     ``landed_files`` is a stream of ``landing_files`` rows; ``landing_lines``
     opens the table of their lines anew for each batch, so that lines which
     arrive while the job runs are seen. A file whose lines aren't there yet is
-    put under ``waiting`` and tried again with each later batch. Per batch, under ``target``: ``bronze`` gets
+    put under ``waiting`` and tried again with each later batch and each start of
+    the job, so the last file needs no other to follow it. Per batch, under ``target``: ``bronze`` gets
     the records of the accepted files, ``rejects`` the rejected files with
     their first invalid line, and ``done`` every file handled, which also
     keeps a file from loading twice if its row is delivered again. The
@@ -295,8 +296,9 @@ def start_incremental_bronze(
     the batch is done.
     """
 
+    spark = landed_files.sparkSession
+
     def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         files = batch.select("file_id", "file_name", "landed_at").dropDuplicates(["file_id"])
         waiting = _read_stored(spark, f"{target}/waiting")
         if waiting is not None:
@@ -323,6 +325,13 @@ def start_incremental_bronze(
         files.select("file_id", "file_name").write.mode("overwrite").parquet(_batch_folder(f"{target}/done", batch_id))
         remove_folder(spark, checked_at)  # written by this batch; a replay writes it again
 
+    waiting = _read_stored(spark, f"{target}/waiting")
+    if waiting is not None:
+        # Loads at a start count down from -1. One that didn't finish left nothing under ``done``, so the next takes its number.
+        done = spark.read.parquet(f"{target}/done")
+        if waiting.join(done, "file_id", "left_anti").count():
+            load(waiting.limit(0), min(0, done.agg(F.min("batch_id")).first()[0] or 0) - 1)
+
     writer = landed_files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
