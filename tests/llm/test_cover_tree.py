@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -7,9 +9,11 @@ from tillroll.llm import cover_tree
 def test_pairs_equal_all_comparisons():
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(20, 16))
-    vectors = np.concatenate([c + rng.normal(scale=0.15, size=(20, 16)) for c in centres])
+    vectors = np.concatenate([c + rng.normal(scale=0.02 + 0.2 * (k % 2), size=(20, 16)) for k, c in enumerate(centres)])
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-    found = {(int(a), int(b)) for i, j in cover_tree.similar_pairs(vectors[:200], vectors, 0.93) for a, b in zip(i, j)}
+    parts = list(cover_tree.similar_pairs(vectors[:200], vectors, 0.93))
+    found = {(int(a), int(b)) for i, j, whole in parts for a, b in (product(i, j) if whole else zip(i, j))}
+    assert any(whole for *_, whole in parts) and any(not whole for *_, whole in parts)
     assert found == {tuple(map(int, x)) for x in np.argwhere(vectors[:200] @ vectors.T >= 0.93)}
 
 

@@ -29,6 +29,7 @@ BLOCK = 2048  # about as many vectors in a block
 MOST_CENTRES = 512  # centres are broadcast; cells with more vectors than a block are cut further
 LEAF = 16
 _SLACK = 1e-7  # for rounding in the distances that only prune
+_SURE = 1e-5  # for rounding where distances decide without a comparison
 
 
 @dataclass(frozen=True)
@@ -56,22 +57,29 @@ def build(vectors: np.ndarray, rows: np.ndarray, radius: float = 2.0) -> Node:
     return Node(centre, reach, rows, children)
 
 
-def similar_pairs(a: np.ndarray, b: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows (i, j) of unit vectors with cosine >= ``least``, in parts; every pair comes once."""
+def similar_pairs(a: np.ndarray, b: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Rows (i, j) of unit vectors with cosine >= ``least``, in parts; every pair comes once.
+
+    If two nodes are so close that all their rows must be similar, the third value is
+    true: each i is then similar to each j, and these pairs aren't listed.
+    """
     distance = np.sqrt(max(0.0, 2 - 2 * least)) + _SLACK
     stack = [([build(a, np.arange(len(a)))], [build(b, np.arange(len(b)))])]
     while stack:
         left, right = stack.pop()
         between = np.sqrt(np.maximum(0, 2 - 2 * np.stack([n.centre for n in left]) @ np.stack([n.centre for n in right]).T))
-        close = between <= distance + np.array([[n.radius] for n in left]) + np.array([n.radius for n in right])
-        for i, j in np.argwhere(close):
+        radii = np.array([[n.radius] for n in left]) + np.array([n.radius for n in right])
+        inside = between + radii <= distance - _SURE
+        for i, j in np.argwhere(between <= distance + radii):
             x, y = left[i], right[j]
-            if x.children or y.children:
+            if inside[i, j]:
+                yield x.rows, y.rows, True
+            elif x.children or y.children:
                 stack.append((x.children or [x], y.children or [y]))
             else:
                 found = np.argwhere(a[x.rows] @ b[y.rows].T >= least)
                 if len(found):
-                    yield x.rows[found[:, 0]], y.rows[found[:, 1]]
+                    yield x.rows[found[:, 0]], y.rows[found[:, 1]], False
 
 
 def _smallest_reachable(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -97,8 +105,14 @@ def _compare(least: float):
         a, b = (np.flatnonzero(side == 0), np.flatnonzero(side == (0 if own else 1)))
         links = np.zeros(len(group), dtype=np.int64)
         ends = [(np.empty(0, dtype=np.int64),) * 2]
-        for i, j in similar_pairs(vectors[a], vectors[b], least) if len(a) and len(b) else ():
+        for i, j, whole in similar_pairs(vectors[a], vectors[b], least) if len(a) and len(b) else ():
             i, j = a[i], b[j]
+            if whole:
+                links[i] += copies[j].sum() - np.where(np.isin(i, j), copies[i], 0)
+                if not own:
+                    links[j] += copies[i].sum()
+                ends += [(i, np.full(len(i), j[0])), (np.full(len(j), i[0]), j)]
+                continue
             other = i != j
             i, j = i[other], j[other]
             np.add.at(links, i, copies[j])
@@ -147,7 +161,8 @@ def link_similar(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     Rows link if their labels are equal and not NULL and their cosine is at least
     ``least`` (over 0). Vectors that are NULL, empty or zero, or hold NULL or a
     number that isn't finite, link with nothing, nor do vectors of different
-    length or rows without a key.
+    length or rows without a key. Keys should be unique: a row that repeats one is
+    linked by its own vector, but counts as the same vector where components are named.
     """
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = df.select(F.col(key).alias("key"), F.col(label).cast("string").alias("label"), F.col(vector).cast("array<double>").alias("vector"))
