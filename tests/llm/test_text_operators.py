@@ -208,7 +208,8 @@ def test_language_of_held_out_texts(odd, empty):
     unknown = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in got.where("doc_id between 200 and 203").collect()}
     assert unknown == dict.fromkeys(range(200, 204), ("und", 0.0))
     assert language_id.predict(odd, language_id.train(empty)).where("lang_pred != 'und'").count() == 0
-    assert language_id.keep_identified(odd).columns == odd.columns
+    kept = language_id.keep_identified(odd)
+    assert kept.columns == odd.columns and kept.where("lang is null").count() == 0
 
 
 def test_mixing_meets_its_targets(spark, odd, empty):

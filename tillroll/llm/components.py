@@ -11,11 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import materialize
+from tillroll.session import fresh_folder, remove_folder
 
 
-def _distinct_stored(links: DataFrame) -> DataFrame:
-    return materialize(links.where("hi > lo").distinct(), "links")
+class _Links:
+    """Stores the links of each pass, and removes those that no later pass reads."""
+
+    def __init__(self) -> None:
+        self.stored: list[str] = []
+
+    def store(self, links: DataFrame) -> DataFrame:
+        spark = links.sparkSession
+        self.stored.append(fresh_folder(spark, "links"))
+        links.where("hi > lo").distinct().write.parquet(self.stored[-1])
+        if len(self.stored) > 1:
+            remove_folder(spark, self.stored.pop(0))
+        return spark.read.parquet(self.stored[-1])
 
 
 def _signature(links: DataFrame) -> tuple:
@@ -29,7 +40,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     result is its own component. Links with a NULL end and links from a node to
     itself count for nothing.
     """
-    stars = _distinct_stored(links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where(f"{a} is not null and {b} is not null"))
+    kept = _Links()
+    stars = kept.store(links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where(f"{a} is not null and {b} is not null"))
     before, now = None, _signature(stars)
     while now != before:
         ends = stars.select(F.col("hi").alias("node"), F.col("lo").alias("other")).unionByName(
@@ -37,10 +49,10 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         )
         nearest = ends.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
         # larger neighbours of a node move to the smallest node beside it
-        stars = _distinct_stored(ends.where("other > node").join(nearest, "node").select(F.col("other").alias("hi"), F.col("least").alias("lo")))
+        stars = kept.store(ends.where("other > node").join(nearest, "node").select(F.col("other").alias("hi"), F.col("least").alias("lo")))
         # smaller neighbours of a node move to the smallest of them, and so does the node
         nearest = stars.groupBy("hi").agg(F.min("lo").alias("least"))
         moved = stars.join(nearest, "hi").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
-        stars = _distinct_stored(moved.unionByName(nearest.select("hi", F.col("least").alias("lo"))))
+        stars = kept.store(moved.unionByName(nearest.select("hi", F.col("least").alias("lo"))))
         before, now = now, _signature(stars)
     return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component"))

@@ -133,10 +133,15 @@ def predict(df: DataFrame, model: LanguageModel, text: str = "text", keep: list[
 
 
 def keep_identified(df: DataFrame, language: str = "lang", text: str = "text") -> DataFrame:
-    """The rows of ``df`` whose text has a language among those of its labelled rows."""
+    """The rows of ``df`` whose text has a language among those of its labelled rows.
+
+    Where ``language`` is NULL it gets the predicted one.
+    """
     model = train(df, text, language)
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(text).alias("text"))
-    return predict(rows, model, keep=["row"]).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    found = predict(rows, model, keep=["row"]).where(F.col("lang_pred") != UNDETERMINED)
+    filled = F.coalesce(F.col(f"row.`{language}`"), "lang_pred").alias(language)
+    return found.select(*[filled if c == language else F.col(f"row.`{c}`") for c in df.columns])
 
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
