@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import byte_bpe, divergence_quality, language_id, mixing, simhash_dedup
 from tillroll.llm.batches import read_documents
-from tillroll.session import materialize
+from tillroll.session import fresh_folder, remove_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; each result is stored before the next stage reads it."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to the documents in ``sf_dir``.
+
+    Each result is stored before the next stage reads it, and removed once that
+    stage's own result is stored.
+    """
+    docs, stored = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), "pipeline")
+        before, stored = stored, fresh_folder(spark, "pipeline")
+        stage(spark, docs, sf_dir).write.parquet(stored)
+        docs = spark.read.parquet(stored)
+        if before:
+            remove_folder(spark, before)
     return docs
