@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import duck_for_folder, multiset
 from tillroll import runs
-from tillroll.operators import cleaning, diagnostics, purchases, quality, reports, star
+from tillroll.operators import cleaning, cube, diagnostics, purchases, quality, refunds, reports, star
 
 CASES = {
     "silver_clean": (runs.silver_clean, cleaning.SILVER_CLEAN_SQL),
@@ -25,6 +25,8 @@ CASES = {
     "quality_audit": (runs.quality_audit, quality.QUALITY_AUDIT_SQL),
     "resent_lines": (runs.resent_lines, diagnostics.RESENT_LINES_SQL),
     "customer_cohorts": (runs.customer_cohorts, purchases.CUSTOMER_COHORTS_SQL),
+    "refund_price_audit": (runs.refund_price_audit, refunds.REFUND_PRICES_SQL),
+    "sales_cube": (runs.sales_cube, cube.SALES_CUBE_SQL),
     "customer_country_conflicts": (runs.customer_country_conflicts, diagnostics.CUSTOMER_COUNTRY_CONFLICTS_SQL),
     "late_arrivals": (runs.late_arrivals, diagnostics.LATE_ARRIVALS_SQL),
     "product_description_variants": (runs.product_description_variants, diagnostics.PRODUCT_DESCRIPTION_VARIANTS_SQL),

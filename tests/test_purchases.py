@@ -110,3 +110,45 @@ def test_every_landed_file_is_accounted_for(spark):
         (6, "f6", True, 0, 0, none, None),
         (7, "f7", True, 2, 1, whole, 2),
     ]
+
+
+def test_expected_purchases_and_returns(spark):
+    """A steady customer buys every month, another bought once; a third is new. Days count once."""
+    months = [dt.date(2009 + m // 12, m % 12 + 1, 5) for m in range(35)]
+    rows = [("1", "a", c, day, 1, None) for day in months for c in (1, 2) for _ in range(2)]
+    rows += [("1", "a", 3, dt.date(2010, 12, 1), 1, None), ("1", "a", 4, dt.date(2011, 11, 2), 1, None), ("1", "a", -1, months[0], 1, None), ("1", "a", 1, None, 1, None)]
+    got = {r["customer_id"]: tuple(r)[1:] for r in purchases.forecast_purchases(spark.createDataFrame(rows, FACT)).collect()}
+    assert got.keys() == {1, 2, 3} and got[1] == got[2] and got[1][0] == 1 and got[3][0] == 0
+    assert got[1][1] == 3 and got[1][2] > 0.6 and got[3][1] < 1 and got[3][2] < 0.5
+
+
+def test_purchase_forecast_on_held_out_months(spark, data_root):
+    fact = runs.gold_fact_sales(spark, f"{data_root}/sf0.01").where("invoice_date is not null and customer_id != -1").cache()
+    got = purchases.forecast_purchases(fact).collect()
+    before = fact.where("invoice_date >= '2011-08-01' and invoice_date < '2011-11-01'").select("customer_id", "invoice_date").distinct().groupBy("customer_id").count()
+    last = {r[0]: r[1] for r in before.collect()}
+    error = sum(abs(r["expected_purchases"] - r["actual_purchases"]) for r in got)
+    assert error <= sum(abs(last.get(r["customer_id"], 0) - r["actual_purchases"]) for r in got)
+    bought = [r["actual_purchases"] > 0 for r in got]
+    share = sum(bought) / len(bought)
+    assert sum((r["return_probability"] - b) ** 2 for r, b in zip(got, bought)) <= sum((share - b) ** 2 for b in bought)
+    later = fact.where("invoice_date >= '2011-11-01'").limit(0)
+    forecasts = lambda rows: {(r["customer_id"], r["expected_purchases"], r["return_probability"]) for r in rows}
+    assert forecasts(purchases.forecast_purchases(fact.where("invoice_date < '2011-11-01'").unionByName(later)).collect()) == forecasts(got)
+
+
+def test_customers_of_any_period_from_daily_summaries(spark, data_root):
+    from tillroll.operators import reach
+
+    fact = runs.gold_fact_sales(spark, f"{data_root}/sf0.01").where("invoice_date is not null and customer_id != -1").cache()
+    seen = {(r[0], r[1]) for r in fact.select("customer_id", "invoice_date").distinct().collect()}
+    months = sorted({d.replace(day=1) for _, d in seen})
+    exact = lambda a, b: len({c for c, d in seen if a <= d.replace(day=1) <= b})
+    got = {(r[0], r[1]): r[2] for r in runs.distinct_customers_by_period(spark, f"{data_root}/sf0.01").collect()}
+    assert got.keys() == {(a, b) for a in months for b in months if a <= b}
+    assert all(abs(n - exact(*period)) <= max(1, 0.03 * exact(*period)) for period, n in got.items())
+    days = reach.daily_summaries(fact)
+    part = dt.date(2011, 3, 10), dt.date(2011, 6, 4)
+    want = len({c for c, d in seen if part[0] <= d <= part[1]})
+    assert abs(reach.customers_between(days, *part) - want) <= 0.03 * want
+    assert reach.customers_between(days, dt.date(1950, 1, 1), dt.date(1950, 1, 2)) == 0

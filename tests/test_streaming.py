@@ -210,3 +210,48 @@ def test_a_file_whose_lines_come_last_loads_at_the_next_start(spark, data_root,
     want = multiset(ingest_landed(every, files).rows.collect())
     assert run_and_read(every) == want
     assert run_and_read(every) == want
+
+
+def _plain_periods(silver_rows):
+    import datetime as dt
+
+    latest = {}
+    for r in silver_rows:
+        if r["customerid"] != -1 and r["invoicedate"] and r["country"]:
+            key = r["customerid"], r["invoicedate"].date()
+            seen = latest.get(key)
+            if not seen or r["invoicedate"] > seen[0] or (r["invoicedate"] == seen[0] and r["country"] < seen[1]):
+                latest[key] = r["invoicedate"], r["country"]
+    periods = []
+    for (customer, day), (_, country) in sorted(latest.items()):
+        if periods and periods[-1][0] == customer:
+            if periods[-1][1] == country:
+                continue
+            periods[-1][3] = day - dt.timedelta(1)
+        periods.append([customer, country, day, None])
+    return multiset(periods)
+
+
+def test_customer_history_corrects_itself(spark, data_root, scratch, arriving_lines):
+    source, names = arriving_lines
+    store = TableStore(spark, f"{scratch}/store")
+    start = lambda: jobs.start_customer_history(_lines_stream(spark, source), store, f"{scratch}/days", f"{scratch}/cp")
+    _run_in_two_stops(source, names, start)
+    silver = cleaning.silver_classify(read_bronze(spark, f"{data_root}/odd")).collect()
+    want = _plain_periods(silver)
+    assert multiset(store.read(*jobs.CUSTOMER_HISTORY).collect()) == want and len(want) > 10
+
+
+def test_customer_moves_and_returns(spark):
+    import datetime as dt
+
+    from tillroll.operators import history
+
+    at = lambda d, h=9: dt.datetime(2011, 1, d, h)
+    # made-up lines: two countries at one time, a return to a former country, and rows that don't count
+    rows = [(1, at(1), "France"), (1, at(1, 10), "Spain"), (1, at(1, 10), "Italy"), (1, at(3), "Italy"), (1, at(5), "Spain"), (1, at(8), "Italy"), (2, at(2), "Japan")]
+    rows += [(2, at(4), ""), (2, at(4), None), (2, None, "Peru"), (-1, at(1), "Peru"), (1, at(3), "Italy")]
+    silver = spark.createDataFrame(rows, "customerid int, invoicedate timestamp_ntz, country string")
+    got = history.country_periods(history.daily_countries(silver)).orderBy("customer_id", "valid_from").collect()
+    day = lambda d: dt.date(2011, 1, d)
+    assert [tuple(r) for r in got] == [(1, "Italy", day(1), day(4)), (1, "Spain", day(5), day(7)), (1, "Italy", day(8), None), (2, "Japan", day(2), None)]

@@ -1,4 +1,4 @@
-"""How customers come back, what they buy together, what they return and what will sell next.
+"""How customers come back, what they buy together, what they return and what will sell and be bought next.
 
 All but :func:`match_returns` work on the sales fact.
 """
@@ -95,6 +95,37 @@ def forecast_demand(fact: DataFrame, month: dt.date = dt.date(2011, 12, 1)) -> D
     return totals.select("stock_code", "actual_quantity", median.cast("double").alias("predicted_quantity"))
 
 
+def forecast_purchases(fact: DataFrame, start: dt.date = dt.date(2011, 11, 1)) -> DataFrame:
+    """Each known customer's purchases in the three months from ``start``, forecast and real, and its chance of any.
+
+    A purchase is a day on which a customer bought. Customers are grouped by how many
+    they made in the year before, on a logarithmic scale. How such customers went on in each of the three
+    quarters before ``start`` gives the forecast: the median of their purchases relative
+    to their yearly average, and the share that came back. Customers without a purchase
+    before ``start`` are left out.
+    """
+    date, quarters = F.col("invoice_date"), 8
+    borders = [F.add_months(F.lit(start), -3 * k) for k in range(quarters)]
+    ago = sum(((date < border).cast("int") for border in borders), F.lit(0))  # 0: the three months forecast; 1: those before; ...
+    days = fact.where((F.col("customer_id") != ANONYMOUS_CUSTOMER) & (date < F.add_months(F.lit(start), 3))).select("customer_id", "invoice_date").distinct()
+    counted = days.groupBy("customer_id").agg(F.max(ago).alias("first"), *[F.count_if(ago == k).alias(f"n{k}") for k in range(quarters)])
+    at = lambda k: F.struct(
+        F.lit(k).alias("ago"), F.col(f"n{k}").alias("made"), sum((F.col(f"n{i}") for i in range(k + 1, k + 5)), F.lit(0)).alias("year"), (F.col("first") > k).alias("known")
+    )
+    moments = counted.select("customer_id", F.explode(F.array(*map(at, range(4)))).alias("m")).select("customer_id", "m.*").where("known")
+    usual = F.greatest(F.col("year") / 4, F.lit(0.5))
+    moments = moments.withColumn("usual", usual).withColumn("group", F.floor(F.log2(1 + F.col("year"))))
+    alike = moments.where("ago > 0").groupBy("group").agg(
+        F.percentile_approx(F.col("made") / F.col("usual"), 0.5).alias("ratio"), ((F.count_if(F.col("made") > 0) + 1) / (F.count(F.lit(1)) + 2)).alias("share")
+    )
+    return moments.where("ago = 0").join(alike, "group", "left").select(
+        "customer_id",
+        F.col("made").alias("actual_purchases"),
+        (F.coalesce("ratio", F.lit(1.0)) * F.col("usual")).alias("expected_purchases"),
+        F.coalesce("share", F.lit(0.5)).alias("return_probability"),
+    )
+
+
 _MATCHES = pa.schema(
     [
         ("customer_id", pa.int32()),

@@ -157,6 +157,41 @@ def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.match_returns(_silver(spark, folder))
 
 
+def refund_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every returned or cancelled line next to the price its product last sold at before."""
+    from tillroll.operators import refunds
+
+    return refunds.refund_prices(_silver(spark, folder))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by every combination of period, country and product, with all subtotals and the grand total."""
+    from tillroll.operators import cube
+
+    return cube.sales_cube(_silver(spark, folder))
+
+
+def distinct_customers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many distinct customers bought between any two months, from stored summaries of each day."""
+    from tillroll.operators import reach
+    from tillroll.session import materialize
+
+    return reach.customers_by_months(materialize(reach.daily_summaries(gold_fact_sales(spark, folder)), "daily-customers"))
+
+
+def product_spelling_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Product descriptions that are probably spellings of one another."""
+    from tillroll.operators import spellings
+    from tillroll.session import materialize
+
+    return spellings.spelling_matches(materialize(gold_dim_product(spark, folder), "products"))
+
+
+def customer_purchase_forecast(spark: SparkSession, folder: str, start: dt.date = dt.date(2011, 11, 1)) -> DataFrame:
+    """How often each customer is expected to buy in the three months from ``start``, next to what it did."""
+    return purchases.forecast_purchases(gold_fact_sales(spark, folder), start)
+
+
 # Data-quality probes.
 
 
@@ -385,6 +420,17 @@ def dim_product_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_dimension(spark, f"{root}/dim", ["stock_code", "description"])
 
 
+def customer_country_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each customer's country over time as raw lines arrive, late ones included; return the periods."""
+    from tillroll.plans.store import TableStore
+    from tillroll.streaming import jobs
+
+    root = _stream_folder(spark, "customer_history")
+    store = TableStore(spark, f"{root}/store")
+    jobs.run_until_caught_up(jobs.start_customer_history(_raw_line_stream(spark, folder), store, f"{root}/days", f"{root}/checkpoint"))
+    return store.read(*jobs.CUSTOMER_HISTORY)
+
+
 def bronze_ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Load each landed file into bronze once as it arrives; return the bronze rows with file ids."""
     from tillroll.schemas import LANDING_FILE

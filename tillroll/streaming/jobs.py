@@ -30,13 +30,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tillroll import schemas
-from tillroll.operators import cleaning, quality, reports, star
+from tillroll.operators import cleaning, history, quality, reports, star
 from tillroll.plans.store import TableStore
 from tillroll.session import remove_folder
 from tillroll.sources.landed_csv import accepted_rows, first_bad_lines, validate_landed
 
 MONTHLY_REVENUE = ("stream", "revenue_by_month")
 PROBE_COUNTS = ("stream", "quality_audit")
+CUSTOMER_HISTORY = ("stream", "customer_country_history")
 
 
 def stream_table(
@@ -270,6 +271,33 @@ def read_dimension(spark: SparkSession, target: str, keys: list[str]) -> DataFra
     return spark.read.parquet(target).select(*keys)
 
 
+def start_customer_history(
+    lines: DataFrame, store: TableStore, days_at: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+) -> StreamingQuery:
+    """Keep the history of each customer's country current as raw lines arrive, in whatever order.
+
+    Each batch is reduced to one row per customer and day and stored under
+    ``days_at``, in a folder that a replay writes again. Periods are then found anew
+    for the customers in the batch, from all their days, so that late lines correct
+    what is stored; the periods of all others are taken over as they are.
+    """
+    spark = lines.sparkSession
+    newest = _publish_newest(store, CUSTOMER_HISTORY)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        arrived_at = _batch_folder(days_at, batch_id)
+        history.daily_countries(_silver_rows(batch)).write.mode("overwrite").parquet(arrived_at)
+        concerned = spark.read.parquet(arrived_at).select("customer_id").distinct()
+        days = spark.read.parquet(days_at).join(concerned, "customer_id", "left_semi")
+        periods = history.country_periods(history.merge_daily_countries(days))
+        if store.exists(*CUSTOMER_HISTORY):
+            periods = periods.unionByName(store.read(*CUSTOMER_HISTORY).join(concerned, "customer_id", "left_anti"))
+        newest(periods)
+
+    writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
+
+
 # Incremental bronze from landed files.
 
 
