@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import SILVER_CLASSIFY_SQL
 from tillroll.operators.running import exclusive_running
+from tillroll.session import materialize
 
 _FIRST_MINUTE = "0001-01-01"
 
@@ -26,10 +27,13 @@ def refund_prices(silver: DataFrame) -> DataFrame:
         "not is_non_product and is_cancelled is not null and is_return is not null and unitprice is not null and invoicedate is not null"
     ).withColumn("returned", F.col("is_cancelled") | F.col("is_return"))
     minutes = lines.groupBy("stockcode", "invoicedate").agg(
-        F.max(F.when(~F.col("returned"), F.struct("invoicedate", "unitprice"))).alias("sale"), F.max("returned").alias("returned")
+        F.max(F.when(~F.col("returned"), F.col("unitprice"))).alias("highest"), F.max("returned").alias("returned")
     )
     minute = F.timestamp_diff("MINUTE", F.lit(_FIRST_MINUTE).cast("timestamp_ntz"), F.col("invoicedate"))
-    before = exclusive_running(minutes.withColumn("minute", minute), ["stockcode"], "minute", sums=[], maxes=["sale"])
+    # stored, as the running maximum reads them several times
+    minutes = materialize(minutes.withColumn("minute", minute), "product-minutes")
+    sale = F.when(F.col("highest").isNotNull(), F.struct("invoicedate", F.col("highest").alias("unitprice")))
+    before = exclusive_running(minutes.withColumn("sale", sale), ["stockcode"], "minute", sums=[], maxes=["sale"])
     known = before.where("returned").select("stockcode", "invoicedate", F.col("before_sale").alias("last"))
     refunded = F.col("unitprice") - F.col("last.unitprice")
     return lines.where("returned").join(known, ["stockcode", "invoicedate"]).select(
