@@ -118,7 +118,7 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataFram
     ignored = [sum(1 << int(bit) for b in chosen for bit in b) for chosen in combinations(blocks, radius)]
     masks = F.array(*[F.lit(int(np.uint64(~m & 0xFFFFFFFFFFFFFFFF).view(np.int64))) for m in ignored])
     # A column of numbers is small until each is copied for every choice, so it is spread over all tasks first.
-    spread = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    spread = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     groups = (
         spread.select("fingerprint", F.posexplode(masks).alias("choice", "mask"))
         .groupBy("choice", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("shared"))
