@@ -147,8 +147,8 @@ def solve_rates(scored: DataFrame, domains: list[str], weights: dict[str, float]
     while abs(gradient).max() > _PULL * total:
         step = np.linalg.solve(curvature, gradient)
         gains = alike.agg(*[gain(_free(m), _rate(m, most), m) for m in (moved + part * step for part in _TRIED)]).first()
-        if max(gains) <= gained:
-            break  # as near as rounding lets one see
+        if max(gains) <= gained + 1e-6 * abs(gained):
+            break  # further steps would hardly bring the totals nearer
         moved = moved + _TRIED[int(np.argmax(gains))] * step
         gradient, curvature, gained = look(moved)
     return _rate(moved, most)
