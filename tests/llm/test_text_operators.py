@@ -212,6 +212,13 @@ def test_language_of_held_out_texts(odd, empty):
     assert kept.columns == odd.columns and kept.where("lang is null").count() == 0
 
 
+def test_a_single_labelled_text_makes_no_word_telling(spark):
+    rows = [(i, "plain words for all" + (" rude" if i % 4 == 0 else "")) for i in range(80)]
+    rows.append((80, " ".join(f"only{k}" for k in range(500))))
+    labels = spark.createDataFrame([(i, "poor" if i % 4 == 0 else "good") for i in range(80)] + [(80, "toxic")], "doc_id long, domain string")
+    assert mixing.fit(spark.createDataFrame(rows, "doc_id long, text string"), labels).words == ["rude"]
+
+
 def test_mixing_meets_its_targets(spark, odd, empty):
     good, bad = "plain words about rivers and gardens", "trash and scum you idiot"
     texts = spark.createDataFrame([(i, good if i % 3 else bad, "x") for i in range(300)] + [(900, None, "x"), (None, good, "x")], "doc_id bigint, text string, rate string")

@@ -30,6 +30,7 @@ LABELLED_ROWS = 4000  # most labelled documents that the classifier is fitted on
 LEAST_TELLING = 0.25  # what a word must tell of a domain: its share of the domain's texts, times the log of how much that exceeds its share of all
 TARGET_WEIGHTS = {"good": 0.92, "poor": 0.075, "toxic": 0.005}
 GROWN = "good"  # the domain whose tokens set the total
+SURE = 3.0  # standard errors by which a word's share of the domain's texts must exceed its share of all
 _PULL = 1e-6  # weight of the rates' distance from 1 against the squared error, both in shares of all tokens
 _TRIED = [4.0**-k for k in range(8)]  # parts of a step, of which the best is taken
 
@@ -80,7 +81,8 @@ def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text
     share = {d: (F.col(f"`{d}`") + 0.5) / (total[d] + 1.0) for d in domains}
     # words that mark a domain, rather than those that only its usual language has
     overall = (sum(F.col(f"`{d}`") for d in domains) + 0.5) / (sum(total.values()) + 1.0)
-    telling = F.greatest(*[p * F.log(p / overall) for p in share.values()], F.lit(0.0))
+    sure = {d: p - SURE * F.sqrt(p * (1 - p) / (total[d] + 1.0)) > overall for d, p in share.items()}
+    telling = F.greatest(*[F.when(sure[d], p * F.log(p / overall)) for d, p in share.items()], F.lit(0.0))
     found = counts.where("word != ''").where(telling >= LEAST_TELLING).orderBy(telling.desc(), "word").select("word", *[share[d].alias(d) for d in domains]).collect()
     base = [math.log((total[d] + 1) / (sum(total.values()) + len(domains))) + sum(math.log(1 - r[d]) for r in found) for d in domains]
     return DomainModel(domains, base, [r["word"] for r in found], [[math.log(r[d] / (1 - r[d])) for d in domains] for r in found])
@@ -89,8 +91,9 @@ def fit(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text
 def add_posteriors(df: DataFrame, model: DomainModel, text: str = "text") -> DataFrame:
     """``df``'s columns in the struct ``row``, with ``n_tokens`` (words and runs of marks) and ``posterior`` (an array, by domain)."""
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.array_remove(_words(text), "").alias("words"))
-    telling = F.array(*map(F.lit, model.words)).cast("array<string>")
-    weights = F.array(*[F.array(*map(F.lit, row)) for row in model.added])
+    # one text each, which Spark turns into constants: thousands of single values take minutes to plan
+    telling = F.split(F.lit("\n".join(model.words)), "\n")
+    weights = F.transform(F.split(F.lit("\n".join(" ".join(map(repr, row)) for row in model.added)), "\n"), lambda row: F.split(row, " ").cast("array<double>"))
     seen = rows.select("row", F.size("words").cast("long").alias("n_tokens"), F.array_intersect(telling, "words").alias("seen"))
     seen = seen.withColumn("seen", F.transform("seen", lambda w: F.get(weights, F.array_position(telling, w).cast("int") - 1)))
     scores = [F.aggregate("seen", F.lit(b), lambda total, x: total + F.get(x, F.lit(k))) for k, b in enumerate(model.base)]
