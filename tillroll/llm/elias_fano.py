@@ -9,20 +9,27 @@ from __future__ import annotations
 import numpy as np
 
 _ONE = np.uint64(1)
+_EACH = np.uint64(0x0101010101010101)  # one in every byte
+_TOP = np.uint64(0x8080808080808080)
+# the position of the k-th set bit of every byte, at 8 * byte + k
+_IN_BYTE = np.array([(np.flatnonzero([b >> i & 1 for i in range(8)]).tolist() + [0] * 8)[:8] for b in range(256)], dtype=np.uint8).reshape(-1)
+
+
+def _counts_to_byte(bits: np.ndarray) -> np.ndarray:
+    """In each byte of a word, how many bits are set in it and the bytes below."""
+    return (np.bitwise_count(bits.view(np.uint8)).view(np.uint64) * _EACH) if len(bits) else bits
 
 
 def _select(words: np.ndarray, ranks: np.ndarray, k: np.ndarray) -> np.ndarray:
     """The position of the k-th set bit (from 0); ``ranks`` counts the set bits before each word."""
     word = np.searchsorted(ranks, k, side="right") - 1
-    bits, left, at = words[word], (k - ranks[word]).astype(np.uint64), np.zeros(len(k), dtype=np.uint64)
-    for width in (32, 16, 8, 4, 2, 1):
-        w = np.uint64(width)
-        below = np.bitwise_count(bits & ((_ONE << w) - _ONE)).astype(np.uint64)
-        higher = left >= below
-        left -= np.where(higher, below, 0).astype(np.uint64)
-        at += np.where(higher, w, 0).astype(np.uint64)
-        bits = np.where(higher, bits >> w, bits)
-    return word * 64 + at.astype(np.int64)
+    bits, left = words[word], (k - ranks[word]).astype(np.uint64)
+    counts = _counts_to_byte(bits)
+    # a byte's top bit stays set where no more than ``left`` bits are set up to it, so the bit sought is above
+    shift = np.bitwise_count((left * _EACH | _TOP) - counts & _TOP).astype(np.uint64) << np.uint64(3)
+    left -= (counts << np.uint64(8)) >> shift & np.uint64(255)
+    byte = bits >> shift & np.uint64(255)
+    return (word << 6) + shift.astype(np.int64) + _IN_BYTE[(byte << np.uint64(3) | left).astype(np.int64)]
 
 
 class EliasFano:

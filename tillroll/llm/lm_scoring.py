@@ -44,6 +44,7 @@ BLOCK_TOKENS = 1 << 20
 SHARD_TOKENS = 1 << 20
 END = b"\n"  # stands for the end of a text; no word holds a line feed
 _COUNTED_AT_ONCE = 500_000
+_FOUND_AT_ONCE = 1 << 14  # few enough to stay in the processor's cache
 
 
 def pack(arrays: list[np.ndarray]) -> bytes:
@@ -139,10 +140,14 @@ class Trie:
 
     def find(self, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of each n-gram's share and of its context's rest."""
-        contexts = columns[0]
-        for level, column in zip(self.levels[:-1], columns[1:-1]):
-            contexts = level.children(contexts, column)
-        return self.share[self.levels[-1].children(contexts, columns[-1])], self.rest[contexts]
+        share, rest = (np.empty(len(columns[0]), dtype=np.uint8) for _ in range(2))
+        for begin in range(0, len(share), _FOUND_AT_ONCE):
+            own = slice(begin, begin + _FOUND_AT_ONCE)
+            contexts = columns[0][own]
+            for level, column in zip(self.levels[:-1], columns[1:-1]):
+                contexts = level.children(contexts, column[own])
+            share[own], rest[own] = self.share[self.levels[-1].children(contexts, columns[-1][own])], self.rest[contexts]
+        return share, rest
 
 
 @dataclass(frozen=True)
@@ -303,6 +308,15 @@ class Block:
         return counts[self.ids] > 0, alone, score
 
 
+def _distinct(columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct n-grams by column, in order, and the place of each given n-gram among them."""
+    places, distinct = columns[0], [np.arange(columns[0].max(initial=-1) + 1)]
+    for column in columns[1:]:
+        keys, places = np.unique(places << 32 | column, return_inverse=True)
+        distinct = [*(c[keys >> 32] for c in distinct), keys & 0xFFFFFFFF]
+    return distinct, places
+
+
 def answer_requests(requests: list[bytes], numbered: int, order: int) -> list[bytes]:
     """Build a shard's counts and tries from all requests to it, and look up what each asks for.
 
@@ -323,16 +337,19 @@ def answer_requests(requests: list[bytes], numbered: int, order: int) -> list[by
             own[: len(own) // n] = np.cumsum(own[: len(own) // n])
             own[own >= numbered] = numbered + np.searchsorted(hashes, other)[own[own >= numbered] - numbered]
             lookups.append(own.reshape(n, -1))
-        counts = np.concatenate([c for _, _, c in parts])
+        # blocks share most of their n-grams, so each is looked up once for all of them
+        columns, places = _distinct(np.concatenate(lookups, axis=1))
+        counts = np.bincount(places, np.concatenate([c for _, _, c in parts]), len(columns[-1]))
         trained = counts > 0
-        trie = Trie(list(np.concatenate(lookups, axis=1)[:, trained]), counts[trained], numbered + len(hashes)) if trained.any() else None
-        for answer, columns in zip(answers, lookups):
-            if trie:
-                share, rest = trie.find(list(columns))
-                answer += [share, trie.shares.astype(np.float32), rest, trie.rests.astype(np.float32)]
-            else:
-                nothing = np.zeros(columns.shape[1], dtype=np.uint8)
-                answer += [nothing, np.zeros(1, dtype=np.float32), nothing, np.ones(1, dtype=np.float32)]
+        if trained.any():
+            trie = Trie([c[trained] for c in columns], counts[trained], numbered + len(hashes))
+            (share, rest), shares, rests = trie.find(columns), trie.shares, trie.rests
+        else:
+            share = rest = np.zeros(len(counts), dtype=np.uint8)
+            shares, rests = np.zeros(1), np.ones(1)
+        ends = np.cumsum([x.shape[1] for x in lookups])
+        for answer, own in zip(answers, np.split(places, ends[:-1])):
+            answer += [share[own], shares.astype(np.float32), rest[own], rests.astype(np.float32)]
     return [pack(a) for a in answers]
 
 
