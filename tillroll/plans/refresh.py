@@ -122,6 +122,28 @@ def bronze_refresh(
     return report
 
 
+def stamped_silver(bronze: DataFrame) -> DataFrame:
+    """The cleaned and flagged bronze rows with the time at which the load started."""
+    started = bronze.sparkSession.range(1).select(F.localtimestamp().alias("t")).first()["t"]
+    return cleaning.silver_classify(bronze).withColumn(
+        "load_timestamp", F.lit(started.isoformat(" ")).cast("timestamp_ntz")  # as text: Python's time zone plays no part
+    )
+
+
+def stage_gold(store: TableStore, silver: DataFrame, clock: _Clock) -> dict[tuple[str, str], str]:
+    """Write new versions of the sales fact and the dimensions, unpublished."""
+    staged = {}
+    for key, build, widths in (
+        (FACT_SALES, star.fact_sales, schemas.FACT_WIDTHS),
+        (DIM_CUSTOMER, star.dim_customer, schemas.DIM_CUSTOMER_WIDTHS),
+        (DIM_PRODUCT, star.dim_product, schemas.DIM_PRODUCT_WIDTHS),
+    ):
+        begun = time.perf_counter()
+        staged[key] = store.stage(*key, enforce_widths(build(silver), widths))
+        clock.step(key[1], begun)
+    return staged
+
+
 def silver_refresh(store: TableStore, bronze: DataFrame, raise_on_error: bool = False) -> LoadReport:
     """Replace silver with the cleaned and flagged bronze rows, stamped with the run's start time.
 
@@ -130,12 +152,8 @@ def silver_refresh(store: TableStore, bronze: DataFrame, raise_on_error: bool =
     report = LoadReport("silver_refresh")
     clock = _Clock(report)
     try:
-        started = store.spark.range(1).select(F.localtimestamp().alias("t")).first()["t"]
         begun = time.perf_counter()
-        silver = cleaning.silver_classify(bronze).withColumn(
-            "load_timestamp", F.lit(started.isoformat(" ")).cast("timestamp_ntz")  # as text: Python's time zone plays no part
-        )
-        silver_at = store.stage(*SILVER, silver)
+        silver_at = store.stage(*SILVER, stamped_silver(bronze))
         clock.step("silver", begun)
         report.row_counts["silver"] = _count(store, silver_at)
         store.publish({SILVER: silver_at})
@@ -160,15 +178,7 @@ def gold_refresh(store: TableStore, silver: DataFrame, raise_on_error: bool = Fa
     report = LoadReport("gold_refresh")
     clock = _Clock(report)
     try:
-        staged = {}
-        for key, build, widths in (
-            (FACT_SALES, star.fact_sales, schemas.FACT_WIDTHS),
-            (DIM_CUSTOMER, star.dim_customer, schemas.DIM_CUSTOMER_WIDTHS),
-            (DIM_PRODUCT, star.dim_product, schemas.DIM_PRODUCT_WIDTHS),
-        ):
-            begun = time.perf_counter()
-            staged[key] = store.stage(*key, enforce_widths(build(silver), widths))
-            clock.step(key[1], begun)
+        staged = stage_gold(store, silver, clock)
         for key, location in staged.items():
             report.row_counts[key[1]] = _count(store, location)
         store.publish(staged)

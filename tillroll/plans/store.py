@@ -63,6 +63,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_published"
         self._scratch: set[str] = set()
+        self._staged: set[str] = set()
 
     def _log(self) -> DataFrame | None:
         try:
@@ -111,8 +112,31 @@ class TableStore:
         """Write ``df`` as a new unpublished version and return its location."""
         location = f"{self.root}/{database}/{table}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(location)
+        self._staged.add(location)
         return location
 
+    def stored_versions(self, database: str, table: str) -> list[str]:
+        """The locations of all published versions of a table that have not been removed."""
+        entries = self._log()
+        if entries is None:
+            return []
+        own = entries.where((F.col("database") == database) & (F.col("table") == table)).select("location").distinct()
+        return sorted(r["location"] for r in own.collect() if self._is_stored(r["location"]))
+
+    def _is_stored(self, location: str) -> bool:
+        try:
+            self.spark.read.parquet(location)
+            return True
+        except AnalysisException:  # removed since it was published
+            return False
+
+    def remove_version(self, location: str) -> bool:
+        """Remove a version that this store wrote in the current run; any other path is left alone."""
+        if location not in self._staged or not remove_folder(self.spark, location):
+            return False
+        self._staged.discard(location)
+        return True
+
     def scratch(self, df: DataFrame) -> str:
         """Write an intermediate result once so several later jobs read it instead of recomputing it.
 

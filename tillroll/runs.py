@@ -335,6 +335,16 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.row_count_table(spark, counts)
 
 
+def expired_customers_erasure(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2011, 2, 1)) -> DataFrame:
+    """Store the raw lines as bronze, erase customers who haven't bought since ``cutoff`` from all layers; return bronze."""
+    from tillroll.plans import erasure, refresh
+
+    store = _new_store(spark)
+    store.publish({refresh.BRONZE: store.stage(*refresh.BRONZE, read_invoice_lines(spark, folder))})
+    erasure.erase_expired_customers(store, cutoff, raise_on_error=True)
+    return store.read(*refresh.BRONZE)
+
+
 # Streaming jobs. Each run starts the job over the folder's tables with an
 # availableNow trigger, waits until it has caught up with all input, and
 # returns what it stored. Its checkpoint lives in a fresh folder under the
