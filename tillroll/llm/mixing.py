@@ -93,10 +93,10 @@ def add_posteriors(df: DataFrame, model: DomainModel, text: str = "text") -> Dat
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.array_remove(_words(text), "").alias("words"))
     # one text each, which Spark turns into constants: thousands of single values take minutes to plan
     telling = F.split(F.lit("\n".join(model.words)), "\n")
-    weights = F.transform(F.split(F.lit("\n".join(" ".join(map(repr, row)) for row in model.added)), "\n"), lambda row: F.split(row, " ").cast("array<double>"))
+    weights = F.split(F.lit(" ".join(repr(x) for row in model.added for x in row) or "0"), " ").cast("array<double>")
     seen = rows.select("row", F.size("words").cast("long").alias("n_tokens"), F.array_intersect(telling, "words").alias("seen"))
-    seen = seen.withColumn("seen", F.transform("seen", lambda w: F.get(weights, F.array_position(telling, w).cast("int") - 1)))
-    scores = [F.aggregate("seen", F.lit(b), lambda total, x: total + F.get(x, F.lit(k))) for k, b in enumerate(model.base)]
+    seen = seen.withColumn("seen", F.transform("seen", lambda w: (F.array_position(telling, w).cast("int") - 1) * len(model.domains)))
+    scores = [F.aggregate("seen", F.lit(b), lambda total, at: total + F.get(weights, at + k)) for k, b in enumerate(model.base)]
     scored = seen.select("row", "n_tokens", F.array(*scores).alias("scores")).withColumn("scores", F.transform("scores", lambda x: F.exp(x - F.array_max("scores"))))
     return scored.select("row", "n_tokens", F.transform("scores", lambda x: x / F.aggregate("scores", F.lit(0.0), lambda t, y: t + y)).alias("posterior"))
 
