@@ -4,19 +4,59 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import ANONYMOUS_CUSTOMER, SILVER_CLASSIFY_SQL
 from tillroll.operators.star import gross_revenue, is_sale
+from tillroll.session import materialize
 
 DIMENSIONS = ["years", "months", "country", "stock_code"]
-GROUPINGS = [[*period, *country, *code] for period, country, code in product(([], ["years"], ["years", "months"]), ([], ["country"]), ([], ["stock_code"]))]
+PERIODS_AND_COUNTRY = [[*period, *country] for period, country in product(([], ["years"], ["years", "months"]), ([], ["country"]))]
+GROUPINGS = [[*group, *code] for group in PERIODS_AND_COUNTRY for code in ([], ["stock_code"])]
 
 
-def _grouped(df: DataFrame, groupings: list[list[str]], *totals) -> DataFrame:
-    used = [F.when(F.grouping(d) == 0, d) for d in DIMENSIONS]
-    return df.groupingSets([[F.col(d) for d in g] for g in groupings], *DIMENSIONS).agg(F.concat_ws(",", *used).alias("grouped_by"), *totals)
+def _first_in_group(who: str, code: list[str]) -> list[Column]:
+    """For each of ``PERIODS_AND_COUNTRY``, with ``code``: 1 in one row of each invoice or customer in each group, else 0.
+
+    Two orders of the rows suffice: a group's first row is where one of its columns changes.
+    """
+    firsts = {}
+    for order in (["country", "years", "months"], ["years", "months"]):
+        rows = Window.partitionBy(who, *code).orderBy(*order)
+        first = F.row_number().over(rows) == 1
+        firsts[frozenset()] = first
+        for i, column in enumerate(order, 1):
+            first = first | ~F.lag(column).over(rows).eqNullSafe(F.col(column))
+            firsts[frozenset(order[:i])] = first
+    return [firsts[frozenset(group)].cast("long") for group in PERIODS_AND_COUNTRY]
+
+
+def _subtotals(sales: DataFrame, code: list[str]) -> DataFrame:
+    """The rows of the groupings that use ``code``, which is the stock code or nothing."""
+    finest = [d for d in DIMENSIONS if d != "stock_code" or code]
+    each = range(len(PERIODS_AND_COUNTRY))
+    sums = [F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")]
+
+    def counted(who: str, other: str) -> DataFrame:
+        rows = sales.where(F.col(who).isNotNull())
+        if not code:  # far fewer rows without the products
+            rows = rows.groupBy(who, *finest).agg(*sums)
+        firsts = [f.alias(f"{who}{k}") for k, f in enumerate(_first_in_group(who, code))]
+        totals = ["quantity", "revenue"] if who == "invoice" else [F.lit(0).cast("long").alias("quantity"), F.lit(0).cast("decimal(22,2)").alias("revenue")]
+        found = rows.select(*finest, *totals, *firsts).groupBy(*finest).agg(*sums, *[F.sum(f"{who}{k}").alias(f"{who}{k}") for k in each])
+        return found.select("*", *[F.lit(0).cast("long").alias(f"{other}{k}") for k in each])
+
+    def subtotal(k: int, group: list[str]) -> Column:
+        used = [d for d in DIMENSIONS if d in [*group, *code]]
+        columns = [(F.col(d) if d in used else F.lit(None).cast(sales.schema[d].dataType)).alias(d) for d in DIMENSIONS]
+        return F.struct(F.lit(",".join(used)).alias("grouped_by"), *columns, F.col(f"invoice{k}").alias("invoices"), F.col(f"customer{k}").alias("customers"), "quantity", "revenue")
+
+    both = counted("invoice", "customer").unionByName(counted("customer", "invoice"))
+    copies = both.select(F.explode(F.array(*[subtotal(k, group) for k, group in enumerate(PERIODS_AND_COUNTRY)])).alias("row")).select("row.*")
+    return copies.groupBy("grouped_by", *DIMENSIONS).agg(
+        *[F.sum(c).alias(c) for c in ("invoices", "customers", "quantity")], F.sum("revenue").cast("decimal(22,2)").alias("revenue")
+    )
 
 
 def sales_cube(silver: DataFrame) -> DataFrame:
@@ -26,9 +66,9 @@ def sales_cube(silver: DataFrame) -> DataFrame:
     in a column that is used, NULL is a group of its own. Each sale counts once, in the
     country of its own line.
 
-    Lines are reduced to one row per group before each is copied into its subtotals:
-    for the sums, for the distinct invoices and customers of products, and, as these
-    need far fewer rows, for those of all products together.
+    Lines are cleaned once and never copied. An invoice or customer is marked in one
+    line of each group that it is in, so distinct counts are sums of marks, and only the
+    totals of the finest groups are copied into their subtotals.
     """
     sales = silver.where(is_sale()).select(
         F.year("invoicedate").alias("years"),
@@ -40,21 +80,8 @@ def sales_cube(silver: DataFrame) -> DataFrame:
         F.col("quantity").cast("long").alias("quantity"),
         gross_revenue().alias("revenue"),
     )
-    sums = sales.groupBy(*DIMENSIONS).agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
-    nothing = F.lit(0).cast("long")
-    summed = _grouped(sums, GROUPINGS, nothing.alias("invoices"), nothing.alias("customers"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
-    counted = [F.count_distinct("invoice").alias("invoices"), F.count_distinct("customer").alias("customers"), nothing.alias("quantity"), F.lit(0).cast("decimal(22,2)").alias("revenue")]
-    who = ["invoice", "customer"]
-    by_product = _grouped(sales.select(*DIMENSIONS, *who).distinct(), [g for g in GROUPINGS if "stock_code" in g], *counted)
-    overall = sales.select("years", "months", "country", *who).distinct().withColumn("stock_code", F.lit(None).cast("string"))
-    together = _grouped(overall, [g for g in GROUPINGS if "stock_code" not in g], *counted)
-    return (
-        summed.unionByName(by_product)
-        .unionByName(together)
-        .groupBy("grouped_by", *DIMENSIONS)
-        .agg(*[F.sum(c).alias(c) for c in ("invoices", "customers", "quantity")], F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
-        .where("invoices > 0")
-    )
+    sales = materialize(sales, "cube-sales")
+    return _subtotals(sales, ["stock_code"]).unionByName(_subtotals(sales, []))
 
 
 _USED = ", ".join(f"CASE WHEN grouping({d}) = 0 THEN '{d}' END" for d in DIMENSIONS)
