@@ -48,6 +48,15 @@ def test_rules_equal_those_of_all_sets(spark, least):
     assert {(tuple(r[0]), r[1]): pytest.approx(tuple(r)[2:]) for r in got} == want and len(got) == len(want)
 
 
+def test_rules_are_sought_only_among_codes_with_a_frequent_partner(spark, monkeypatch):
+    grown, fit = [], purchases.FPGrowth.fit
+    monkeypatch.setattr(purchases.FPGrowth, "fit", lambda self, baskets: grown.extend(baskets.collect()) or fit(self, baskets))
+    rows = [(str(i), code, 1, None, 1, None) for i, basket in enumerate(["ab", "ab", "abc", "ac", "d", "d", "d"]) for code in basket]
+    got = purchases.product_association_rules(spark.createDataFrame(rows, FACT), 0.4).collect()
+    assert sorted("".join(sorted(r["codes"])) for r in grown) == ["", "", "", "a", "ab", "ab", "ab"]
+    assert {(*r["antecedent"], r["consequent"]): r["support"] for r in got} == {("a", "b"): 3 / 7, ("b", "a"): 3 / 7}
+
+
 def test_rules_of_no_sales(spark):
     assert purchases.product_association_rules(spark.createDataFrame([], FACT)).count() == 0
 

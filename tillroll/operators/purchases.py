@@ -52,18 +52,34 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
     )
 
 
+def _only(baskets: DataFrame, codes: list[str]) -> DataFrame:
+    return baskets.select(F.filter("codes", lambda code: code.isin(codes)).alias("codes"))
+
+
+def _paired_codes(baskets: DataFrame, least: int) -> list[str]:
+    """Codes that at least ``least`` baskets hold together with one and the same other code."""
+    often = lambda df, *key: df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    frequent = often(baskets.select(F.explode("codes").alias("code")), "code")
+    ordered = _only(baskets, [r["code"] for r in frequent.collect()]).select(F.sort_array("codes").alias("codes"))
+    each = ordered.select("codes", F.posexplode("codes").alias("i", "code"))
+    pairs = often(each.select("code", F.explode(F.slice("codes", F.col("i") + 2, F.size("codes"))).alias("other")), "code", "other")
+    return [r["code"] for r in pairs.select(F.explode(F.array("code", "other")).alias("code")).distinct().collect()]
+
+
 def product_association_rules(fact: DataFrame, min_support: float = 0.02) -> DataFrame:
     """Rules from a set of products to one more that is bought with them.
 
     A basket is the set of codes on one invoice number. Every set of two or more
     codes that at least ``min_support`` of all baskets contain gives one rule per
-    code in it. Sets are found by parallel FP-growth.
+    code in it. Sets are found by parallel FP-growth. A code that is in no such pair
+    is in no larger set either, so it is left out of the baskets first: most codes
+    are, and the trees of the others stay small. Emptied baskets still count.
     """
     baskets = materialize(fact.groupBy("invoice_number").agg(F.collect_set("stock_code").alias("codes")).select("codes"), "baskets")
     n = max(1, baskets.count())
     # FP-growth rounds its share up to a number of baskets; half a basket less than the exact number can't be misrounded.
     least = max(1, math.ceil(Fraction(str(min_support)) * n))
-    model = FPGrowth(itemsCol="codes", minSupport=min(1.0, (least - 0.5) / n), minConfidence=0.0).fit(baskets)
+    model = FPGrowth(itemsCol="codes", minSupport=min(1.0, (least - 0.5) / n), minConfidence=0.0).fit(_only(baskets, _paired_codes(baskets, least)))
     return model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"), "support", "confidence", "lift"
     )
