@@ -51,7 +51,7 @@ def test_scores_equal_a_plain_model_of_all_ngrams(spark, monkeypatch, share):
     monkeypatch.setattr(lm_scoring, "WORD_SHARE", share)
     monkeypatch.setattr(lm_scoring, "SHARD_TOKENS", 100_000)
     train = ["a b a c a b", "b a b c", "c a b"] * 20 + ["rare pair of words"] * 2 + ["x y " * 150_000]
-    asked = ["a b", "a b a", "a b b", "a b c", "a b new", "a rare pair of cards", ""]
+    asked = ["a b", "a b a", "a b b", "a b c", "a b new", "a rare pair of cards", "x y x", "y x x new y", ""]
     texts = spark.createDataFrame([(i, t, i < len(train)) for i, t in enumerate(train + asked)], "doc_id bigint, text string, train boolean")
     follow = {}
     for t in train:
@@ -76,6 +76,21 @@ def test_scores_equal_a_plain_model_of_all_ngrams(spark, monkeypatch, share):
         assert abs(got[i] - want) < 1e-4, t
 
 
+def test_shards_are_sent_few_bytes_for_each_ngram():
+    """Pairs are sent once for all lengths, and a rare first word is known to its shard by its spelling."""
+    rng = np.random.default_rng(3)
+    numbered, rare, texts, size = 2000, 20_000, 100, 2000
+    ids = (rng.zipf(1.3, texts * size) - 1).astype(np.int32)
+    others = (ids < 0) | (ids >= numbered)
+    ids[others] = numbered + rng.integers(0, rare, others.sum())
+    spelled = np.frombuffer(b" ".join(b"w%d" % i for i in range(rare)), dtype=np.uint8)
+    tokens = lm_scoring.pack([ids, np.full(texts, size), spelled])
+    block = lm_scoring.Block(tokens, np.ones(texts, dtype=bool), numbered=numbered, heavy=5, shards=8, order=3)
+    rows = ids.reshape(texts, size).tolist()
+    ngrams = sum(len({tuple(row[i : i + n]) for row in rows for i in range(size - n + 1)}) for n in (2, 3))
+    assert sum(len(data) for _, data in block.requests()) < 3.6 * ngrams
+
+
 def test_near_duplicates_equal_all_pairs(odd, odd_rows, empty):
     got = {(r["doc_id"], r["fingerprint"] & (1 << 64) - 1): r["component_id"] for r in simhash_dedup.group_near_duplicates(odd).collect()}
     prints = sorted({simhash_dedup.fingerprint((r[1] or "").encode()) for r in odd_rows})

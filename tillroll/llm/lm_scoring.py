@@ -1,8 +1,9 @@
 """Score texts with an n-gram language model held in Elias-Fano tries.
 
 The model has every n-gram of the training texts. It is split by the hash of the
-context (all words but the last) into shards of about ``SHARD_TOKENS`` tokens, so
-each worker holds one shard at a time, however large the corpus. Texts are grouped
+first word into shards of about ``SHARD_TOKENS`` tokens, so each worker holds one
+shard at a time, however large the corpus; n-grams of three or more words are split
+by the first two where the first is very frequent. Texts are grouped
 into blocks. A block sends its distinct n-grams to their shards, with how often they
 occur in its training texts; a shard builds its tries from these counts, looks the
 n-grams up and sends one byte for each back to the block.
@@ -24,7 +25,6 @@ import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -42,6 +42,7 @@ WORD_SHARE = 1e-6
 DISCOUNT = 0.5
 BLOCK_TOKENS = 1 << 20
 SHARD_TOKENS = 1 << 20
+HEAVY_PART = 1 / 8  # of a shard's tokens; what follows a more frequent word is split further
 END = b"\n"  # stands for the end of a text; no word holds a line feed
 _COUNTED_AT_ONCE = 500_000
 _FOUND_AT_ONCE = 1 << 14  # few enough to stay in the processor's cache
@@ -231,63 +232,99 @@ def number_tokens(df: DataFrame, vocabulary: Vocabulary, key: str, train: str, t
     return df.select(key, train, text).mapInArrow(run, f"block long, keys array<{kind}>, train array<boolean>, tokens binary")
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    """48 bits for each word: they only tell words apart within a shard, whose size is fixed."""
+    digests = b"".join([hashlib.blake2b(w, digest_size=8).digest() for w in words])
+    return np.frombuffer(digests, dtype="<i8") & np.int64((1 << 48) - 1)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    return x * np.uint64(0x9E3779B97F4A7C15) ^ x >> np.uint64(31)
+
+
 class Block:
-    """A block's tokens and distinct n-grams, in the order in which they are sent to the shards."""
+    """A block's tokens and distinct n-grams, in the order in which they are sent to the shards.
 
-    def __init__(self, tokens: bytes, train: np.ndarray, numbered: int, shards: int, order: int) -> None:
+    An n-gram goes to the shard of its first word, so that one list of its contexts
+    serves all lengths. The first ``heavy`` words are too frequent for that: what
+    follows one of them and a second word goes to a shard of these two.
+    """
+
+    def __init__(self, tokens: bytes, train: np.ndarray, numbered: int, heavy: int, shards: int, order: int) -> None:
         self.ids, self.lengths, others = unpack(tokens)
-        self.others, self.numbered, self.shards, self.order = _parted(others), numbered, shards, order
+        self.others, self.numbered, self.heavy, self.shards, self.order = _parted(others), numbered, heavy, shards, order
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.trained = np.repeat(train, self.lengths)
+        self.hashes = _hashes(self.others)
+        self.mixed = _mixed(np.concatenate([np.arange(numbered), self.hashes]).astype(np.uint64) + np.uint64(1))
 
-    @cached_property
-    def hashes(self) -> np.ndarray:
-        """48 bits for each of the other words: they only tell words apart within a shard, whose size is fixed."""
-        digests = b"".join([hashlib.blake2b(w, digest_size=8).digest() for w in self.others])
-        return np.frombuffer(digests, dtype="<i8") & np.int64((1 << 48) - 1)
+    def _shard(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes ^ hashes >> np.uint64(29)) % np.uint64(self.shards)).astype(np.int32)
 
-    def _by_shard(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The order that brings the hashes of each shard together, and where each shard starts."""
-        shard = ((hashes ^ hashes >> np.uint64(29)) % np.uint64(self.shards)).astype(np.int32)
+    def _by_shard(self, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that brings what belongs to each shard together, and where each shard starts."""
         return np.argsort(shard, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=self.shards))])
 
     def other_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(order, starts of shards, counts in training texts) of the other words."""
         used = self.ids[self.trained & (self.ids >= self.numbered)] - self.numbered
-        return *self._by_shard(self.hashes.astype(np.uint64)), np.bincount(used, minlength=len(self.others))
+        return *self._by_shard(self._shard(self.mixed[self.numbered :])), np.bincount(used, minlength=len(self.others))
 
     def ngrams(self) -> Iterator[tuple]:
-        """For each length from 2: (order, starts of shards, words by column, counts in training texts, tokens that end one, its number)."""
-        mixed = lambda x: x * np.uint64(0x9E3779B97F4A7C15) ^ x >> np.uint64(31)
+        """For each length from 2: (order, starts of shards, contexts, last words, counts in training texts, tokens that end one, its number).
+
+        A context is a word for length 2, then the number of an n-gram one shorter.
+        """
         place = np.arange(len(self.ids)) - np.repeat(self.starts, self.lengths)
         ids = self.ids.astype(np.int64)
-        known = np.concatenate([np.arange(self.numbered), self.hashes]).astype(np.uint64)
-        nodes, columns, hashes = ids, [np.arange(len(known), dtype=np.int32)], mixed(known + np.uint64(1))
+        nodes, shard = ids, self._shard(self.mixed)
         for n in range(2, self.order + 1):
             ends = np.flatnonzero(place >= n - 1)
             keys, found = np.unique(nodes[ends - 1] << 32 | ids[ends], return_inverse=True)
             contexts, words = keys >> 32, (keys & 0xFFFFFFFF).astype(np.int32)
-            columns = [*(c[contexts] for c in columns), words]
-            yield *self._by_shard(hashes[contexts]), columns, np.bincount(found[self.trained[ends]], minlength=len(keys)), ends, found
-            hashes = mixed(hashes[contexts] + known[words] + np.uint64(1))
+            counts, shard = np.bincount(found[self.trained[ends]], minlength=len(keys)), shard[contexts]
+            numbers = np.arange(len(keys))
+            if n == 2 < self.order:
+                # heavy words' pairs are listed again, uncounted, where what follows them goes
+                again = np.flatnonzero(contexts < self.heavy)
+                numbers[again] = len(keys) + np.arange(len(again))
+                shard = np.concatenate([shard, self._shard(_mixed(self.mixed[contexts[again]] + self.mixed[words[again]]))])
+                contexts, words = (np.concatenate([x, x[again]]) for x in (contexts, words))
+                counts = np.concatenate([counts, np.zeros(len(again), dtype=counts.dtype)])
+            yield *self._by_shard(shard), contexts, words, counts, ends, found
             nodes = np.full(len(ids), -1)
-            nodes[ends] = found
+            nodes[ends] = numbers[found]
 
     def requests(self) -> Iterator[tuple[int, bytes]]:
-        """For each shard its other words with their counts, and its n-grams with theirs."""
+        """For each shard its other words with their counts, and its n-grams with theirs.
+
+        Pairs are sent with their first words, longer n-grams as so many for each context.
+        """
         parts: list[list[np.ndarray]] = [[] for _ in range(self.shards)]
         order, starts, counts = self.other_words()
         for part, a, b in zip(parts, starts, starts[1:]):
             part += [_joined([self.others[i] for i in order[a:b]]), counts[order[a:b]].astype(np.int32)]
-        for order, starts, columns, counts, _, _ in self.ngrams():
-            columns, counts = [c[order] for c in columns], counts[order].astype(np.int32)
-            for part, a, b in zip(parts, starts, starts[1:]):
-                own = np.concatenate([c[a:b] for c in columns])
+        # a first word is at home in its shard, so its place among the words sent there names it
+        first = np.arange(self.numbered + len(self.others), dtype=np.int32)
+        first[self.numbered + order] = self.numbered + np.arange(len(order)) - np.repeat(starts[:-1], np.diff(starts))
+        by_hash = np.argsort(self.hashes)
+        hashes, rank = self.hashes[by_hash], np.empty(len(by_hash), dtype=np.int32)
+        rank[by_hash] = np.arange(len(by_hash))
+        above = None
+        for order, starts, contexts, words, counts, _, _ in self.ngrams():
+            if above is None:
+                heads, cuts = first[contexts[order]], starts
+            else:
+                heads, cuts = np.bincount(contexts, minlength=len(above[0]))[above[0]].astype(np.int32), above[1]
+            words, counts = words[order], counts[order].astype(np.int32)
+            for shard, part in enumerate(parts):
+                head, own = heads[cuts[shard] : cuts[shard + 1]], words[starts[shard] : starts[shard + 1]]
                 other = own >= self.numbered
-                used, places = np.unique(own[other], return_inverse=True)
+                used, places = np.unique(rank[own[other] - self.numbered], return_inverse=True)
                 own[other] = self.numbered + places
-                own[: b - a] = np.diff(own[: b - a], prepend=np.int32(0))  # first words rise, so their steps pack better
-                part += [own, self.hashes[used - self.numbered], counts[a:b]]
+                # first words and hashes rise, so their steps pack better
+                part += [np.diff(head, prepend=np.int32(0)) if above is None else head, own, np.diff(hashes[used], prepend=0), counts[starts[shard] : starts[shard + 1]]]
+            above = order, starts
         return ((shard, pack(part)) for shard, part in enumerate(parts) if any(map(len, part)))
 
     def probabilities(self, answers: dict[int, list[np.ndarray]], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -298,7 +335,7 @@ class Block:
             counts[self.numbered + order[starts[shard] : starts[shard + 1]]] = answer[0]
         alone = vocabulary.probability(counts)[self.ids]
         score = alone.copy()
-        for n, (order, starts, _, _, ends, found) in enumerate(self.ngrams()):
+        for n, (order, starts, _, _, _, ends, found) in enumerate(self.ngrams()):
             share, rest = np.zeros(len(order)), np.ones(len(order))
             for shard, answer in answers.items():
                 codes, values, rest_codes, rests = answer[1 + 4 * n : 5 + 4 * n]
@@ -308,13 +345,12 @@ class Block:
         return counts[self.ids] > 0, alone, score
 
 
-def _distinct(columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct n-grams by column, in order, and the place of each given n-gram among them."""
-    places, distinct = columns[0], [np.arange(columns[0].max(initial=-1) + 1)]
-    for column in columns[1:]:
-        keys, places = np.unique(places << 32 | column, return_inverse=True)
-        distinct = [*(c[keys >> 32] for c in distinct), keys & 0xFFFFFFFF]
-    return distinct, places
+def _renumbered(words: np.ndarray, numbered: int, places: np.ndarray) -> np.ndarray:
+    """A request's words by the shard's numbers: its k-th other word has the k-th of ``places``."""
+    words = words.astype(np.int64)
+    other = words >= numbered
+    words[other] = numbered + places[words[other] - numbered]
+    return words
 
 
 def answer_requests(requests: list[bytes], numbered: int, order: int) -> list[bytes]:
@@ -324,22 +360,23 @@ def answer_requests(requests: list[bytes], numbered: int, order: int) -> list[by
     and values of shares and of rests.
     """
     asked = [unpack(r) for r in requests]
-    words: Counter = Counter()
-    for joined, counts, *_ in asked:
-        words.update(dict(zip(_parted(joined), counts.tolist())))
-    answers = [[np.array([words[w] for w in _parted(a[0])], dtype=np.int64)] for a in asked]
+    index: dict[bytes, int] = {}
+    named = [np.array([index.setdefault(w, len(index)) for w in _parted(a[0])], dtype=np.int64) for a in asked]
+    totals = np.bincount(np.concatenate(named), np.concatenate([a[1] for a in asked]), len(index)).astype(np.int64)
+    answers = [[totals[own]] for own in named]
+    own_hashes, others = _hashes(list(index)), [[np.cumsum(h) for h in a[4::4]] for a in asked]
+    hashes = np.unique(np.concatenate([own_hashes, *(h for own in others for h in own)]))
+    contexts = [_renumbered(np.cumsum(a[2]), numbered, np.searchsorted(hashes, own_hashes[own])) for a, own in zip(asked, named)]
+    columns = [np.arange(numbered + len(hashes))]
     for n in range(2, order + 1):
-        parts = [a[3 * n - 4 : 3 * n - 1] for a in asked]
-        hashes = np.unique(np.concatenate([h for _, h, _ in parts]))
-        lookups = []
-        for own, other, _ in parts:
-            own = own.astype(np.int64)
-            own[: len(own) // n] = np.cumsum(own[: len(own) // n])
-            own[own >= numbered] = numbered + np.searchsorted(hashes, other)[own[own >= numbered] - numbered]
-            lookups.append(own.reshape(n, -1))
+        parts = [a[4 * n - 6 : 4 * n - 2] for a in asked]
+        if n > 2:
+            contexts = [np.repeat(own, heads) for own, (heads, *_) in zip(contexts, parts)]
+        words = [_renumbered(own, numbered, np.searchsorted(hashes, given[n - 2])) for (_, own, _, _), given in zip(parts, others)]
         # blocks share most of their n-grams, so each is looked up once for all of them
-        columns, places = _distinct(np.concatenate(lookups, axis=1))
-        counts = np.bincount(places, np.concatenate([c for _, _, c in parts]), len(columns[-1]))
+        keys, places = np.unique(np.concatenate(contexts) << 32 | np.concatenate(words), return_inverse=True)
+        columns = [*(c[keys >> 32] for c in columns), keys & 0xFFFFFFFF]
+        counts = np.bincount(places, np.concatenate([c for *_, c in parts]), len(keys))
         trained = counts > 0
         if trained.any():
             trie = Trie([c[trained] for c in columns], counts[trained], numbered + len(hashes))
@@ -347,8 +384,8 @@ def answer_requests(requests: list[bytes], numbered: int, order: int) -> list[by
         else:
             share = rest = np.zeros(len(counts), dtype=np.uint8)
             shares, rests = np.zeros(1), np.ones(1)
-        ends = np.cumsum([x.shape[1] for x in lookups])
-        for answer, own in zip(answers, np.split(places, ends[:-1])):
+        contexts = np.split(places, np.cumsum([len(own) for own in words])[:-1])
+        for answer, own in zip(answers, contexts):
             answer += [share[own], shares.astype(np.float32), rest[own], rests.astype(np.float32)]
     return [pack(a) for a in answers]
 
@@ -366,10 +403,11 @@ def score_texts(df: DataFrame, train: str, key: str = "doc_id", text: str = "tex
     vocabulary = read_vocabulary(df.sparkSession.read.parquet(folder))
     remove_folder(df.sparkSession, folder)
     numbered, shards = len(vocabulary.numbers), vocabulary.tokens // SHARD_TOKENS + 1
+    heavy = int((vocabulary.counts > HEAVY_PART * SHARD_TOKENS).sum())
     rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(train), F.lit(False)).alias("train"), F.col(text).alias("text"))
     blocks = materialize(number_tokens(rows, vocabulary, "key", "train", "text"), "tokens")
     shared = df.sparkSession.sparkContext.broadcast((vocabulary.counts, vocabulary.tokens, vocabulary.distinct))
-    opened = lambda row: Block(row["tokens"], np.array(row["train"], dtype=bool), numbered, shards, order)
+    opened = lambda row: Block(row["tokens"], np.array(row["train"], dtype=bool), numbered, heavy, shards, order)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
