@@ -17,6 +17,28 @@ def test_pairs_equal_all_comparisons():
     assert found == {tuple(map(int, x)) for x in np.argwhere(vectors[:200] @ vectors.T >= 0.93)}
 
 
+def test_close_copies_are_not_paired_one_by_one():
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([rng.normal(size=64) + rng.normal(scale=0.12, size=(300, 64)), rng.normal(size=(700, 64))])
+    vectors = rng.permutation(vectors / np.linalg.norm(vectors, axis=1)[:, None])
+    for a, b in [(vectors[:500], vectors[500:]), (vectors, vectors)]:
+        want = a @ b.T >= 0.93
+        got, parts = np.zeros(want.shape, dtype=int), 0
+        for i, j, whole in cover_tree.similar_pairs(a, b, 0.93):
+            np.add.at(got, np.ix_(i, j) if whole else (i, j), 1)
+            parts += 1
+        assert (got == want).all() and want.sum() > 15_000
+        assert parts < len(a)
+
+
+def test_repeated_and_missing_keys(spark):
+    near = [1.0, 0.0]
+    rows = [(1, near, 1), (1, near, 1), (2, [1.0, 0.1], 1), (None, near, 1), (3, near, 2)]
+    got = cover_tree.link_similar(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    key = lambda r: tuple(-1 if x is None else x for x in r)
+    assert sorted(map(key, got)) == [(-1, 0, -1, True), (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True)]
+
+
 @pytest.mark.parametrize("block", [2048, 40])
 def test_links_and_components(spark, monkeypatch, block):
     monkeypatch.setattr(cover_tree, "BLOCK", block)

op7_cover_tree: settle single vectors and near nodes together

Symptom: Comparing blocks of vectors took most of the query's CPU time, in many tiny numpy calls.
Evidence: Profiled on two blocks of 1,700 vectors, each pair of tree nodes was handled alone, up to 352,000 pairs for a large group of close copies. The comparing stage took 34 s of task time over 0.02 GB.
Fix: Nodes that hold one vector are settled by the cosines of their centres. All nodes near one node are handled together, and centres of children are tried 64 at a time. Links and components are the same.
Effect: at 0.6 GB of input CPU 482 -> 207 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 14 -> 2 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 14986 -> 2914 s, shuffle 17.64 -> 17.74 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 118 -> 37 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 423 -> 209 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 70 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -28,6 +28,8 @@ SIMILARITY = 0.93
 BLOCK = 2048  # about as many vectors in a block
 MOST_CENTRES = 512  # centres are broadcast; cells with more vectors than a block are cut further
 LEAF = 16
+DRAWN = 64  # rows tried as centres of children at once
+SIBLINGS = 512  # nodes of one side that are compared with the other side at once
 _SLACK = 1e-7  # for rounding in the distances that only prune
 _SURE = 1e-5  # for rounding where distances decide without a comparison
 
@@ -43,6 +45,8 @@ class Node:
 def build(vectors: np.ndarray, rows: np.ndarray, radius: float = 2.0) -> Node:
     """A cover tree over unit vectors: each child covers rows within half its parent's radius."""
     centre = vectors[rows[0]]
+    if len(rows) == 1:
+        return Node(centre, 0.0, rows, [])
     reach = float(np.sqrt(np.maximum(0, 2 - 2 * (vectors[rows] @ centre)).max()))
     children: list[Node] = []
     if len(rows) > LEAF and reach > 0:
@@ -50,10 +54,14 @@ def build(vectors: np.ndarray, rows: np.ndarray, radius: float = 2.0) -> Node:
             radius /= 2
         left = rows
         while len(left):
-            near = vectors[left] @ vectors[left[0]] >= 1 - (radius / 2) ** 2 / 2
-            near[0] = True
-            children.append(build(vectors, left[near], radius / 2))
-            left = left[~near]
+            near = vectors[left[:DRAWN]] @ vectors[left].T >= 1 - (radius / 2) ** 2 / 2
+            free = np.ones(len(left), dtype=bool)
+            for k, covered in enumerate(near):
+                if free[k]:
+                    covered[k] = True
+                    children.append(build(vectors, left[covered & free], radius / 2))
+                    free &= ~covered
+            left = left[free]
     return Node(centre, reach, rows, children)
 
 
@@ -64,22 +72,35 @@ def similar_pairs(a: np.ndarray, b: np.ndarray, least: float) -> Iterator[tuple[
     true: each i is then similar to each j, and these pairs aren't listed.
     """
     distance = np.sqrt(max(0.0, 2 - 2 * least)) + _SLACK
-    stack = [([build(a, np.arange(len(a)))], [build(b, np.arange(len(b)))])]
+    tree = build(a, np.arange(len(a)))
+    stack = [([tree], [tree if b is a else build(b, np.arange(len(b)))])]
     while stack:
         left, right = stack.pop()
-        between = np.sqrt(np.maximum(0, 2 - 2 * np.stack([n.centre for n in left]) @ np.stack([n.centre for n in right]).T))
+        if len(left) > SIBLINGS:
+            stack.append((left[SIBLINGS:], right))
+            left = left[:SIBLINGS]
+        cosine = np.stack([n.centre for n in left]) @ np.stack([n.centre for n in right]).T
+        between = np.sqrt(np.maximum(0, 2 - 2 * cosine))
         radii = np.array([[n.radius] for n in left]) + np.array([n.radius for n in right])
-        inside = between + radii <= distance - _SURE
-        for i, j in np.argwhere(between <= distance + radii):
-            x, y = left[i], right[j]
-            if inside[i, j]:
-                yield x.rows, y.rows, True
-            elif x.children or y.children:
-                stack.append((x.children or [x], y.children or [y]))
-            else:
-                found = np.argwhere(a[x.rows] @ b[y.rows].T >= least)
+        # The cosine of two nodes with one row each is that of their rows.
+        single = np.array([[len(n.rows) == 1] for n in left]) & np.array([len(n.rows) == 1 for n in right])
+        i, j = np.nonzero(single & (cosine >= least))
+        if len(i):
+            yield np.array([n.rows[0] for n in left])[i], np.array([n.rows[0] for n in right])[j], False
+        near = ~single & (between <= distance + radii)
+        inside = near & (between + radii <= distance - _SURE)
+        for k in np.flatnonzero(near.any(axis=1)):
+            x = left[k]
+            if inside[k].any():
+                yield x.rows, np.concatenate([right[j].rows for j in np.flatnonzero(inside[k])]), True
+            unsure = [right[j] for j in np.flatnonzero(near[k] & ~inside[k])]
+            if deeper := [y for y in unsure if x.children or y.children]:
+                stack.append((x.children or [x], [z for y in deeper for z in y.children or [y]]))
+            if leaves := [y.rows for y in unsure if not (x.children or y.children)]:
+                rows = np.concatenate(leaves)
+                found = np.argwhere(a[x.rows] @ b[rows].T >= least)
                 if len(found):
-                    yield x.rows[found[:, 0]], y.rows[found[:, 1]], False
+                    yield x.rows[found[:, 0]], rows[found[:, 1]], False
 
 
 def _smallest_reachable(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -105,7 +126,9 @@ def _compare(least: float):
         a, b = (np.flatnonzero(side == 0), np.flatnonzero(side == (0 if own else 1)))
         links = np.zeros(len(group), dtype=np.int64)
         ends = [(np.empty(0, dtype=np.int64),) * 2]
-        for i, j, whole in similar_pairs(vectors[a], vectors[b], least) if len(a) and len(b) else ():
+        left = vectors[a]
+        right = left if own else vectors[b]
+        for i, j, whole in similar_pairs(left, right, least) if len(a) and len(b) else ():
             i, j = a[i], b[j]
             if whole:
                 links[i] += copies[j].sum() - np.where(np.isin(i, j), copies[i], 0)
