@@ -9,8 +9,8 @@ from itertools import combinations
 
 import pytest
 
-from tillroll import runs
-from tillroll.operators import purchases
+from tillroll import runs, schemas
+from tillroll.operators import cleaning, purchases, star
 from tillroll.operators.file_audit import landed_file_audit
 from tillroll.sources.landed_csv import ingest_landed
 
@@ -32,6 +32,29 @@ def test_cohorts(spark):
     ]
 
 
+def _sales(spark, *rows):
+    lines = [("1", "a", "A", quantity, date, Decimal(price), customer, "France") for customer, date, quantity, price in rows]
+    return star.fact_sales(cleaning.silver_classify(spark.createDataFrame(lines, schemas.BRONZE)))
+
+
+def test_cohorts_parse_each_date_once(spark, capsys):
+    purchases.customer_cohorts(_sales(spark, (7, "1/5/11", 1, "1.00"))).explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert filters and not any("make_timestamp" in line for line in filters)
+
+
+def test_cohorts_skip_revenue_of_unknown_customers_and_dates(spark):
+    """Their revenue may be too large for the fact; a date that isn't one fails for any customer."""
+    known = [(7, "1/5/11", 2, "1.50"), (7, "1/5/11", 2, "1.50"), (7, "2/5/11", 1, "1.00")]
+    huge = [(None, "1/5/11", 2_000_000, "99999999.00"), (7, None, 2_000_000, "99999999.00"), (None, None, 1, "1.00"), (8, None, 1, "1.00")]
+    got = purchases.customer_cohorts(_sales(spark, *known, *huge)).orderBy("months_since").collect()
+    first = dt.date(2011, 1, 1)
+    assert [tuple(r) for r in got] == [(first, 0, 1, 1, 1.0, Decimal("6.00")), (first, 1, 1, 1, 1.0, Decimal("1.00"))]
+    with pytest.raises(Exception, match="invalid invoice date"):
+        purchases.customer_cohorts(_sales(spark, *known, (None, "13/45/11", 1, "1.00"))).collect()
+    assert purchases.customer_cohorts(_sales(spark, *huge)).count() == 0
+
+
 @pytest.mark.parametrize("least", [0.02, 0.3, 0.5])
 def test_rules_equal_those_of_all_sets(spark, least):
     baskets = [set("abc"), set("ab"), set("ac"), set("bcd"), set("abcd"), {""}, {"", "a"}, {"A", "a"}, set("ab"), set("d")]

customer_cohorts: leave out undated sales after summing, so dates are parsed once

Symptom: Scanning and summing the sales took nearly all of the query's CPU time, four times that of other reports over the same lines.
Evidence: Spark moved the filter on the sale's date below the fact and parsed the date text there again, splitting it anew for every field. The generated method had 8,053 bytes, more than the 8,000 that Java compiles, so it ran interpreted. The scan stage took 88 s of task time for 3.6 million lines.
Fix: Sales are summed per customer and month first. Months without a date and the anonymous customer drop out where the first month is looked up. Results are the same, as are the lines that fail the query.
Effect: at 1 GB of input CPU 1248 -> 255 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 100 -> 17 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 6977 -> 829 s, shuffle 0.14 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 161 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1295 -> 242 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 104 -> 15 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -25,18 +25,21 @@ HISTORY_MONTHS = 12
 def customer_cohorts(fact: DataFrame) -> DataFrame:
     """Customers by the month of their first purchase: how many buy in each later month, and for how much.
 
-    Sales without a date and those of the anonymous customer are left out. The
-    fact is summed per customer and month first, so a customer with very many
-    purchases is a few rows when its first month is looked up.
+    Sales without a date and those of the anonymous customer are left out, once the
+    fact is summed per customer and month: a filter on the date of each sale would
+    parse its text a second time. A customer with very many purchases is a few rows
+    when its first month is looked up.
     """
+    known = F.col("customer_id") != ANONYMOUS_CUSTOMER
     monthly = (
-        fact.where(F.col("invoice_date").isNotNull() & (F.col("customer_id") != ANONYMOUS_CUSTOMER))
-        .groupBy("customer_id", F.trunc("invoice_date", "month").alias("month"))
+        fact.select("customer_id", F.trunc("invoice_date", "month").alias("month"), F.when(known & F.col("invoice_date").isNotNull(), F.col("revenue")).alias("revenue"))
+        .groupBy("customer_id", "month")
         .agg(F.sum("revenue").alias("spent"))
     )
-    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    first_month = F.min(F.when(known, F.col("month"))).over(Window.partitionBy("customer_id"))
     cohorts = (
         monthly.select(first_month.alias("cohort_month"), "month", "spent")
+        .where("cohort_month is not null and month is not null")
         .groupBy("cohort_month", "month")
         .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("spent").cast("decimal(22,2)").alias("revenue"))
     )
