@@ -36,3 +36,17 @@ def test_lines_are_not_copied_into_their_subtotals(spark, data_root, capsys):
     runs.sales_cube(spark, f"{data_root}/sf0.001").explain()
     plan = capsys.readouterr().out
     assert "Window" in plan and "Expand" not in plan
+
+
+def test_subtotals_of_products_need_no_shuffle(spark, data_root, capsys):
+    runs.sales_cube(spark, f"{data_root}/sf0.001").explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(grouped_by" in line]
+    assert len(shuffles) == 1  # that of the groupings without products
+
+
+def test_sales_without_known_customers_or_dates(spark):
+    rows = [("1", "a", -1, None, 0, Decimal("1.50"), None, False, False, False)]
+    got = {r["grouped_by"]: tuple(r)[1:] for r in cube.sales_cube(spark.createDataFrame(rows * 2, SILVER)).collect()}
+    assert set(got) == {",".join(d for d in cube.DIMENSIONS if d in used) for used in cube.GROUPINGS}
+    assert set(got.values()) == {(None, None, None, code, 1, 0, 0, Decimal("0.00")) for code in (None, "a")}
+    assert cube.sales_cube(spark.createDataFrame([], SILVER)).count() == 0

@@ -35,27 +35,31 @@ def _first_in_group(who: str, code: list[str]) -> list[Column]:
 def _subtotals(sales: DataFrame, code: list[str]) -> DataFrame:
     """The rows of the groupings that use ``code``, which is the stock code or nothing."""
     finest = [d for d in DIMENSIONS if d != "stock_code" or code]
-    each = range(len(PERIODS_AND_COUNTRY))
-    sums = [F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")]
 
-    def counted(who: str, other: str) -> DataFrame:
-        rows = sales.where(F.col(who).isNotNull())
+    def marked(who: str) -> DataFrame:
+        rows = sales.where(F.col(who).isNotNull()).select(who, *finest)
         if not code:  # far fewer rows without the products
-            rows = rows.groupBy(who, *finest).agg(*sums)
-        firsts = [f.alias(f"{who}{k}") for k, f in enumerate(_first_in_group(who, code))]
-        totals = ["quantity", "revenue"] if who == "invoice" else [F.lit(0).cast("long").alias("quantity"), F.lit(0).cast("decimal(22,2)").alias("revenue")]
-        found = rows.select(*finest, *totals, *firsts).groupBy(*finest).agg(*sums, *[F.sum(f"{who}{k}").alias(f"{who}{k}") for k in each])
-        return found.select("*", *[F.lit(0).cast("long").alias(f"{other}{k}") for k in each])
+            rows = rows.distinct()
+        return rows.select(*finest, *[first.alias(f"{who}{k}") for k, first in enumerate(_first_in_group(who, code))])
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*finest).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in finest])
 
     def subtotal(k: int, group: list[str]) -> Column:
         used = [d for d in DIMENSIONS if d in [*group, *code]]
-        columns = [(F.col(d) if d in used else F.lit(None).cast(sales.schema[d].dataType)).alias(d) for d in DIMENSIONS]
+        columns = [(F.col(d) if d in used else F.lit(None).cast(sales.schema[d].dataType)).alias(d) for d in DIMENSIONS if d not in code]
         return F.struct(F.lit(",".join(used)).alias("grouped_by"), *columns, F.col(f"invoice{k}").alias("invoices"), F.col(f"customer{k}").alias("customers"), "quantity", "revenue")
 
-    both = counted("invoice", "customer").unionByName(counted("customer", "invoice"))
-    copies = both.select(F.explode(F.array(*[subtotal(k, group) for k, group in enumerate(PERIODS_AND_COUNTRY)])).alias("row")).select("row.*")
+    # Lines are summed where they are read, so that only what is counted is sent to be sorted.
+    totals = summed(sales.select(*finest, "quantity", "revenue").unionByName(marked("invoice"), allowMissingColumns=True))
+    totals = totals.unionByName(summed(marked("customer")), allowMissingColumns=True)
+    if code:  # a product has few groups; once they are together, its subtotals need no shuffle
+        totals = totals.repartition(*code)
+    copies = totals.select(*code, F.explode(F.array(*[subtotal(k, group) for k, group in enumerate(PERIODS_AND_COUNTRY)])).alias("row")).select(*code, "row.*")
     return copies.groupBy("grouped_by", *DIMENSIONS).agg(
-        *[F.sum(c).alias(c) for c in ("invoices", "customers", "quantity")], F.sum("revenue").cast("decimal(22,2)").alias("revenue")
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("invoices", "customers")],
+        F.sum("quantity").alias("quantity"),
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
     )
 
 
